@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clicktier.config import DEFAULT_RULES, SiteRules, TierWindow
 from clicktier.functions.calendar import partition_values
 from clicktier.operators.diagnostics import ingest_diagnostics
-from clicktier.operators.keys import absent_rows, first_by_seq, in_window
+from clicktier.operators.keys import (absent_rows, day_partition_filter, first_by_seq, in_window,
+                                     touched_days)
 from clicktier.operators.parse import valid_events
 from clicktier.operators.regions import lookup_province
 from clicktier.plans.warehouse import Warehouse
@@ -68,7 +69,8 @@ def insert_events_if_absent(wh: Warehouse, events: DataFrame) -> DataFrame:
     """
     window = wh.hot_window()
     admitted = events.where(in_window(window))
-    stored = wh.table("events_hot")
+    # Only the day partitions the new events fall in can hold their keys.
+    stored = wh.table("events_hot").where(day_partition_filter(touched_days(admitted)))
     new = (absent_rows(admitted.select(*EVENT_COLUMNS), stored, ["ip", "time"])
            .select(*EVENT_COLUMNS, *partition_values("time"))
            .checkpoint(eager=True))

@@ -24,7 +24,7 @@ from clicktier.schemas import EVENT_COLUMNS, HOT_COLUMNS, PROFILE_COLUMNS
 from clicktier.session import work_area
 from clicktier.sources.lines import read_lines
 from clicktier.sources.tables import InputTables
-from clicktier.sources.topic import topic_records
+from clicktier.sources.topic import publish, topic_records
 
 VIEW_BOUNDARY = dt.date(2024, 2, 1)
 RUN_DATE = dt.date(2024, 3, 15)
@@ -79,9 +79,13 @@ def hot_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_range_admission(firsts, TierWindow(VIEW_BOUNDARY))
 
 
-def publish_records(spark: SparkSession, data_dir: str, topic: str = "weblogs") -> DataFrame:
-    """The records a replay publishes to ``topic`` (written with ``sources.topic.publish``)."""
-    return topic_records(_tables(spark, data_dir).log_lines(), topic)
+def publish_records(spark: SparkSession, data_dir: str, topic: str = "weblogs",
+                    bootstrap_servers: str | None = None) -> DataFrame:
+    """The records a replay publishes to ``topic``; written to Kafka when servers are given."""
+    records = topic_records(_tables(spark, data_dir).log_lines(), topic)
+    if bootstrap_servers:
+        publish(records, bootstrap_servers)
+    return records
 
 
 def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
