@@ -31,15 +31,27 @@ def bucketed_directory(ranges: DataFrame) -> DataFrame:
                     .alias("bucket")))
 
 
-def lookup_province(rows: DataFrame, ranges: DataFrame, ip_col: str = "ip") -> DataFrame:
+class RegionDirectory:
+    """The bucketed directory, measured once; reuse it across lookups (e.g. micro-batches).
+
+    It is cached, so a lost executor only means recomputing it from the ranges.
+    """
+
+    def __init__(self, ranges: DataFrame):
+        self.table = bucketed_directory(ranges).cache()
+        self.rows = self.table.count()
+
+    def join_side(self) -> DataFrame:
+        return F.broadcast(self.table) if self.rows <= DIRECTORY_BROADCAST_LIMIT else self.table
+
+
+def lookup_province(rows: DataFrame, ranges: DataFrame | RegionDirectory, ip_col: str = "ip") -> DataFrame:
     """Add ``ip_number`` and ``city`` (the province, '' when unknown) to ``rows``.
 
     Call it on distinct addresses: the lookup then runs once per visitor, not per event.
     """
-    directory = bucketed_directory(ranges)
-    if directory.count() <= DIRECTORY_BROADCAST_LIMIT:
-        directory = F.broadcast(directory)
-    d = directory.alias("_d")
+    directory = ranges if isinstance(ranges, RegionDirectory) else RegionDirectory(ranges)
+    d = directory.join_side().alias("_d")
     probe = rows.withColumn("ip_number", ip_number(ip_col)).withColumn(
         "_bucket", address_bucket("ip_number"))
     cond = ((F.col("_bucket") == F.col("_d.bucket"))

@@ -61,30 +61,36 @@ def _existing(spark, path: str, schema):
         return None
 
 
-def insert_events_if_absent(wh: Warehouse, events: DataFrame) -> DataFrame:
+def insert_events_if_absent(wh: Warehouse, events: DataFrame, keep: bool = True) -> DataFrame | None:
     """Append admitted first-write events whose (ip, time) the hot tier lacks.
 
-    ``events`` holds one row per key (see ``first_events``). Returns the appended
-    rows, checkpointed before the write so they can be read afterwards.
+    ``events`` holds one row per key (see ``first_events``). With ``keep``, the
+    appended rows are checkpointed before the write and returned; otherwise they
+    are computed once, by the write itself.
     """
     window = wh.hot_window()
     admitted = events.where(in_window(window))
     # Only the day partitions the new events fall in can hold their keys.
     stored = wh.table("events_hot").where(day_partition_filter(touched_days(admitted)))
     new = (absent_rows(admitted.select(*EVENT_COLUMNS), stored, ["ip", "time"])
-           .select(*EVENT_COLUMNS, *partition_values("time"))
-           .checkpoint(eager=True))
+           .select(*EVENT_COLUMNS, *partition_values("time")))
+    if keep:
+        new = new.checkpoint(eager=True)
     wh.append_events("events_hot", new)
-    return new.select(*HOT_COLUMNS)
+    return new.select(*HOT_COLUMNS) if keep else None
 
 
-def insert_profiles_if_absent(wh: Warehouse, first_days: DataFrame, ranges: DataFrame) -> DataFrame:
+def insert_profiles_if_absent(wh: Warehouse, first_days: DataFrame, ranges,
+                              keep: bool = True) -> DataFrame | None:
     """Append profiles of addresses the profile table lacks; stored rows never change.
 
     ``first_days`` holds (ip, register_day); the province is looked up only for
-    addresses that are new.
+    addresses that are new. ``ranges`` is the directory or a prepared
+    ``RegionDirectory``. With ``keep`` the appended rows are returned.
     """
     new_days = absent_rows(first_days.select("ip", "register_day"), wh.table("profiles"), ["ip"])
-    new = lookup_province(new_days, ranges).select(*PROFILE_COLUMNS).checkpoint(eager=True)
+    new = lookup_province(new_days, ranges).select(*PROFILE_COLUMNS)
+    if keep:
+        new = new.checkpoint(eager=True)
     wh.append_profiles(new)
-    return new
+    return new if keep else None

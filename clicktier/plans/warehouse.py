@@ -86,6 +86,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._state: dict[str, dt.date | None] = {}
 
     # ---- life cycle -----------------------------------------------------
     @classmethod
@@ -116,7 +117,12 @@ class Warehouse:
         wh._register()
         for name, (_, parts) in TABLE_DDL.items():
             if parts:
-                spark.sql(f"ALTER TABLE {wh.name(name)} RECOVER PARTITIONS")
+                try:
+                    spark.sql(f"ALTER TABLE {wh.name(name)} RECOVER PARTITIONS")
+                except Exception as error:
+                    # A table that was never written has no folder yet: nothing to recover.
+                    if "does not exist" not in str(error):
+                        raise
         wh.define_views()
         return wh
 
@@ -142,8 +148,15 @@ class Warehouse:
         row = [(dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f"), day.isoformat())]
         (self.spark.createDataFrame(row, "written STRING, value STRING").coalesce(1)
          .write.mode("append").json(self._state_path(key)))
+        self._state[key] = day
 
     def _read_state(self, key: str) -> dt.date | None:
+        """The latest stored value; read once per handle, then kept with the handle's own writes."""
+        if self._state.get(key) is None:
+            self._state[key] = self._load_state(key)
+        return self._state[key]
+
+    def _load_state(self, key: str) -> dt.date | None:
         try:
             rows = (self.spark.read.schema("written STRING, value STRING").json(self._state_path(key))
                     .agg(F.max_by("value", "written").alias("v")).collect())
@@ -189,7 +202,7 @@ class Warehouse:
         """One row per table or view column: name, type, and whether it partitions."""
         rows = []
         for name in list(TABLE_DDL) + list(VIEWS):
-            for col in self.spark.catalog.listColumns(name, self.database):
+            for col in self.spark.catalog.listColumns(self.name(name)):
                 rows.append((name, col.name, col.dataType, bool(col.isPartition)))
         return self.spark.createDataFrame(
             rows, "table_name STRING, column_name STRING, data_type STRING, is_partition BOOLEAN")

@@ -19,6 +19,7 @@ from clicktier.config import DEFAULT_RULES, SiteRules
 from clicktier.operators.diagnostics import ingest_diagnostics
 from clicktier.operators.keys import first_by_seq
 from clicktier.operators.parse import valid_events
+from clicktier.operators.regions import RegionDirectory
 from clicktier.plans.ingest import first_seen_days, insert_events_if_absent, insert_profiles_if_absent
 from clicktier.plans.warehouse import Warehouse
 from clicktier.sources.lines import stream_lines
@@ -30,25 +31,31 @@ class IngestBatch:
     def __init__(self, wh: Warehouse, ranges: DataFrame, diagnostics_path: str,
                  rules: SiteRules = DEFAULT_RULES):
         self.wh = wh
-        self.ranges = ranges
+        self.ranges = ranges if isinstance(ranges, RegionDirectory) else RegionDirectory(ranges)
         self.diagnostics_path = diagnostics_path.rstrip("/")
         self.rules = rules
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is read once; its parsed events feed profiles, events and checks.
         batch = batch.persist()
+        valid = valid_events(batch, self.rules).persist()
         try:
-            self.write_profiles(batch)
-            self.write_events(batch)
+            self.write_profiles(valid)
+            self.write_events(valid)
             self.write_diagnostics(batch, batch_id)
         finally:
+            valid.unpersist()
             batch.unpersist()
 
-    def write_profiles(self, batch: DataFrame) -> None:
-        insert_profiles_if_absent(self.wh, first_seen_days(valid_events(batch, self.rules)), self.ranges)
+    def write_profiles(self, valid: DataFrame) -> None:
+        insert_profiles_if_absent(self.wh, first_seen_days(valid), self.ranges, keep=False)
 
-    def write_events(self, batch: DataFrame) -> None:
-        events = first_by_seq(valid_events(batch, self.rules), ["ip", "time"])
-        insert_events_if_absent(self.wh, events)
+    def write_events(self, valid: DataFrame) -> None:
+        events = first_by_seq(valid, ["ip", "time"]).persist()
+        try:
+            insert_events_if_absent(self.wh, events, keep=False)
+        finally:
+            events.unpersist()
 
     def write_diagnostics(self, batch: DataFrame, batch_id: int) -> None:
         (ingest_diagnostics(batch, self.wh.hot_window(), self.rules)

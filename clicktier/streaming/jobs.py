@@ -38,7 +38,7 @@ def run_to_end(query: StreamingQuery, timeout: int = STREAM_TIMEOUT_SECONDS) ->
         raise query.exception()
 
 
-def _run_sink(spark: SparkSession, source: str, sink, checkpoint: str,
+def run_sink(spark: SparkSession, source: str, sink, checkpoint: str,
               max_files_per_trigger: int | None = None) -> None:
     lines = stream_lines(spark, source, max_files_per_trigger)
     query = (lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -66,22 +66,28 @@ def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     area = work_area(spark, "stream-first-seen")
     t = InputTables(spark, data_dir)
     sink = FirstSeenSink(spark, area, t.ip_ranges())
-    _run_sink(spark, t.path("log_lines"), sink, f"{area}/checkpoint")
+    run_sink(spark, t.path("log_lines"), sink, f"{area}/checkpoint")
     return sink.result()
 
 
-def stream_first_seen_ttl(spark: SparkSession, data_dir: str, ttl_ms: int = 3_600_000) -> DataFrame:
-    area = work_area(spark, "stream-first-seen-ttl")
-    t = InputTables(spark, data_dir)
-    events = valid_events(stream_lines(spark, t.path("log_lines")), DEFAULT_RULES)
-    sink = ExpiringProfilesSink(spark, area, t.ip_ranges())
+def run_expiring_profiles(spark: SparkSession, source: str, sink: ExpiringProfilesSink, checkpoint: str,
+                          ttl_ms: int) -> None:
+    """Run the expiring first-seen stream over ``source`` until it has read everything."""
+    events = valid_events(stream_lines(spark, source), DEFAULT_RULES)
     # Without this setting an available-now query with processing-time timeouts keeps
     # planning empty batches instead of stopping.
     with session_conf(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
         query = (profiles_with_expiry(events, ttl_ms).writeStream.foreachBatch(sink)
-                 .option("checkpointLocation", f"{area}/checkpoint").outputMode("append")
+                 .option("checkpointLocation", checkpoint).outputMode("append")
                  .trigger(availableNow=True).start())
         run_to_end(query)
+
+
+def stream_first_seen_ttl(spark: SparkSession, data_dir: str, ttl_ms: int = 3_600_000) -> DataFrame:
+    area = work_area(spark, "stream-first-seen-ttl")
+    t = InputTables(spark, data_dir)
+    sink = ExpiringProfilesSink(spark, area, t.ip_ranges())
+    run_expiring_profiles(spark, t.path("log_lines"), sink, f"{area}/checkpoint", ttl_ms)
     return sink.result()
 
 
@@ -89,7 +95,7 @@ def stream_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     area = work_area(spark, "stream-enriched")
     t = InputTables(spark, data_dir)
     sink = EnrichSink(spark, area, t.profiles())
-    _run_sink(spark, t.path("log_lines"), sink, f"{area}/checkpoint")
+    run_sink(spark, t.path("log_lines"), sink, f"{area}/checkpoint")
     return sink.result()
 
 
@@ -97,7 +103,7 @@ def stream_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     area = work_area(spark, "stream-daily-counts")
     t = InputTables(spark, data_dir)
     sink = DailyCountSink(spark, area)
-    _run_sink(spark, t.path("log_lines"), sink, f"{area}/checkpoint")
+    run_sink(spark, t.path("log_lines"), sink, f"{area}/checkpoint")
     return sink.result()
 
 
@@ -105,7 +111,7 @@ def stream_frequent_video(spark: SparkSession, data_dir: str, year: int = 2024)
     area = work_area(spark, "stream-frequent-video")
     t = InputTables(spark, data_dir)
     sink = FrequentVideoSink(spark, area, year)
-    _run_sink(spark, t.path("log_lines"), sink, f"{area}/checkpoint")
+    run_sink(spark, t.path("log_lines"), sink, f"{area}/checkpoint")
     return sink.result()
 
 
@@ -116,7 +122,7 @@ def stream_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     area = work_area(spark, "stream-lines")
     columns = T.StructType([LOG_LINE[c] for c in ("seq", "value", "received_at")])
     store = KeyedBatchStore(spark, f"{area}/lines", ["seq"], columns)
-    _run_sink(spark, InputTables(spark, data_dir).path("log_lines"), lambda b, i: store.put(b, i),
+    run_sink(spark, InputTables(spark, data_dir).path("log_lines"), lambda b, i: store.put(b, i),
               f"{area}/checkpoint")
     return store.read().select("seq", "value", "received_at")
 

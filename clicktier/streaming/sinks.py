@@ -22,7 +22,7 @@ from clicktier.config import DEFAULT_RULES, FREQUENT_VIDEO_THRESHOLD, VIDEO_TYPE
 from clicktier.functions.calendar import ntz
 from clicktier.operators.keys import first_by_seq, stored_keys_like
 from clicktier.operators.parse import valid_events
-from clicktier.operators.regions import lookup_province
+from clicktier.operators.regions import RegionDirectory, lookup_province
 from clicktier.plans.ingest import first_seen_days
 from clicktier.schemas import ENRICHED_COLUMNS, PROFILE_COLUMNS
 from clicktier.streaming.store import KeyedBatchStore
@@ -45,7 +45,7 @@ class FirstSeenSink:
     def __init__(self, spark: SparkSession, path: str, ranges: DataFrame, rules: SiteRules = DEFAULT_RULES):
         self.store = KeyedBatchStore(spark, f"{path}/first_days", ["ip"], FIRST_DAY)
         self.profiles = KeyedBatchStore(spark, f"{path}/profiles", ["ip"], schemas.PROFILE)
-        self.ranges = ranges
+        self.ranges = RegionDirectory(ranges)
         self.rules = rules
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -169,10 +169,14 @@ def _first_seen_with_expiry(ttl_ms: int):
                 best = row
         if best is None:
             return
-        if not state.exists:
+        now = int(_time.time() * 1000)
+        # A timeout only fires for addresses without new rows; an address that
+        # returns after its lifetime is also treated as unseen.
+        expired = state.exists and now - int(state.get[0]) > ttl_ms
+        if not state.exists or expired:
             yield pd.DataFrame({"ip": [key[0]], "register_day": [pd.Timestamp(best["time"]).date()],
                                 "seq": [int(best["seq"])]})
-        state.update((int(_time.time() * 1000),))
+        state.update((now,))
         state.setTimeoutDuration(ttl_ms)
     return touch
 
@@ -193,7 +197,7 @@ class ExpiringProfilesSink:
     """Adds the province to profiles emitted by ``profiles_with_expiry`` and stores them by batch."""
 
     def __init__(self, spark: SparkSession, path: str, ranges: DataFrame):
-        self.ranges = ranges
+        self.ranges = RegionDirectory(ranges)
         self.out = KeyedBatchStore(spark, f"{path}/profiles", ["ip", "seq"],
                                    T.StructType(list(schemas.PROFILE.fields) + [T.StructField("seq", T.LongType())]))
 
