@@ -48,13 +48,14 @@ def referer_text(parts: Column) -> Column:
 def parse_clock(text: Column | str) -> Column:
     """TIMESTAMP_NTZ of either clock form, or null; the server form keeps its wall clock."""
     t = F.col(text) if isinstance(text, str) else text
-    iso = F.when(t.rlike(ISO_CLOCK), t.try_cast("timestamp_ntz"))
+    iso = t.try_cast("timestamp_ntz")
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
                              F.initcap(F.substr(t, F.lit(4), F.lit(3))))
-    rebuilt = F.format_string("%s-%02d-%s %s", F.substr(t, F.lit(8), F.lit(4)), month.cast("int"),
-                              F.substr(t, F.lit(1), F.lit(2)), F.substr(t, F.lit(13), F.lit(8)))
-    server = F.when(t.rlike(SERVER_CLOCK) & (month > 0), rebuilt.try_cast("timestamp_ntz"))
-    return F.coalesce(iso, server)
+    rebuilt = F.concat(F.substr(t, F.lit(8), F.lit(4)), F.lit("-"),
+                       F.lpad(month.cast("string"), 2, "0"), F.lit("-"),
+                       F.substr(t, F.lit(1), F.lit(2)), F.lit(" "), F.substr(t, F.lit(13), F.lit(8)))
+    return (F.when(t.rlike(ISO_CLOCK), iso)
+            .when(t.rlike(SERVER_CLOCK), rebuilt.try_cast("timestamp_ntz")))
 
 
 def parse_int(text: Column | str) -> Column:

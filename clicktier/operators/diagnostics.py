@@ -28,7 +28,12 @@ def ingest_diagnostics(lines: DataFrame, window: TierWindow | None,
 
     Without a ``window`` no event is refused (batch backfills admit any time).
     """
-    checked = checked_lines(lines, rules)
+    return diagnostics_of(checked_lines(lines, rules), window, rules)
+
+
+def diagnostics_of(checked: DataFrame, window: TierWindow | None,
+                   rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """``ingest_diagnostics`` from already checked records (see ``checked_lines``)."""
     valid = F.col("reason").isNull()
     two_parts = F.col("path_parts") >= 2
     candidates = [

@@ -79,11 +79,16 @@ def event_format(filtered: DataFrame) -> DataFrame:
 
 
 def valid_events(lines: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """All four steps: the valid events of raw records, with their ``seq``."""
-    return (log_extract(lines, rules)
-            .transform(lambda d: referer_host_filter(d, rules))
-            .transform(lambda d: blocked_ip_filter(d, rules))
-            .transform(event_format))
+    """All four steps in one projection: the valid events of raw records, with their ``seq``.
+
+    Same rows as ``event_format(blocked_ip_filter(referer_host_filter(log_extract(lines))))``.
+    """
+    return valid_of(checked_lines(lines, rules))
+
+
+def valid_of(checked: DataFrame) -> DataFrame:
+    """The valid events among ``checked_lines`` output (records without a drop reason)."""
+    return checked.where(F.col("reason").isNull()).select(*VALID_EVENT_COLUMNS)
 
 
 def checked_lines(lines: DataFrame, rules: SiteRules = DEFAULT_RULES,

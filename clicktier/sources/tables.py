@@ -40,7 +40,8 @@ class InputTables:
         return read_parquet(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
     def log_lines(self) -> DataFrame:
-        return self.read("log_lines")
+        from clicktier.sources.lines import spread
+        return spread(self.read("log_lines"))
 
     def ip_ranges(self) -> DataFrame:
         return self.read("ip_ranges")

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktier.config import DEFAULT_RULES, SiteRules
-from clicktier.operators.diagnostics import ingest_diagnostics
+from clicktier.operators.diagnostics import diagnostics_of
 from clicktier.operators.keys import first_by_seq
-from clicktier.operators.parse import valid_events
+from clicktier.operators.parse import checked_lines, valid_of
+from clicktier.sources.lines import spread
 from clicktier.operators.regions import RegionDirectory
 from clicktier.plans.ingest import first_seen_days, insert_events_if_absent, insert_profiles_if_absent
 from clicktier.plans.warehouse import Warehouse
@@ -36,16 +37,15 @@ class IngestBatch:
         self.rules = rules
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is read once; its parsed events feed profiles, events and checks.
-        batch = batch.persist()
-        valid = valid_events(batch, self.rules).persist()
+        # The batch is parsed once; the checked records feed profiles, events and diagnostics.
+        checked = checked_lines(spread(batch), self.rules).persist()
         try:
+            valid = valid_of(checked)
             self.write_profiles(valid)
             self.write_events(valid)
-            self.write_diagnostics(batch, batch_id)
+            self.write_diagnostics(checked, batch_id)
         finally:
-            valid.unpersist()
-            batch.unpersist()
+            checked.unpersist()
 
     def write_profiles(self, valid: DataFrame) -> None:
         insert_profiles_if_absent(self.wh, first_seen_days(valid), self.ranges, keep=False)
@@ -57,8 +57,8 @@ class IngestBatch:
         finally:
             events.unpersist()
 
-    def write_diagnostics(self, batch: DataFrame, batch_id: int) -> None:
-        (ingest_diagnostics(batch, self.wh.hot_window(), self.rules)
+    def write_diagnostics(self, checked: DataFrame, batch_id: int) -> None:
+        (diagnostics_of(checked, self.wh.hot_window(), self.rules)
          .write.mode("overwrite").parquet(f"{self.diagnostics_path}/batch_id={batch_id}"))
 
 
