@@ -45,7 +45,8 @@ def batch_ingest(lines: DataFrame, out: str, rules: SiteRules = DEFAULT_RULES,
     events_path, diag_path = f"{out}/events", f"{out}/diagnostics"
     existing = _existing(spark, events_path, events.schema)
     new = events if existing is None else absent_rows(events, existing, ["ip", "time"])
-    new.write.mode("append").partitionBy("year", "month", "day").parquet(events_path)
+    (new.hint("rebalance", "year", "month", "day")
+     .write.mode("append").partitionBy("year", "month", "day").parquet(events_path))
     diagnostics = ingest_diagnostics(lines, window, rules)
     seen = _existing(spark, diag_path, diagnostics.schema)
     if seen is not None:

@@ -209,8 +209,14 @@ class Warehouse:
 
     # ---- writes ----------------------------------------------------------
     def append_events(self, tier: str, events: DataFrame) -> None:
-        """Append events to a tier's day partitions (partition values from the row)."""
-        events.select(*STORED_EVENT_COLUMNS).write.insertInto(self.name(tier))
+        """Append events to a tier's day partitions (partition values from the row).
+
+        Rows are rebalanced on the partition columns first: each day is written by
+        few tasks (few files), while adaptive execution splits a day too large for
+        one task.
+        """
+        (events.select(*STORED_EVENT_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
+         .write.insertInto(self.name(tier)))
         self.refresh(tier)
 
     def append_profiles(self, profiles: DataFrame) -> None:
@@ -239,7 +245,7 @@ class Warehouse:
         """
         present = {(r[0], r[1], r[2]) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()}
         view = f"_replace_{uuid.uuid4().hex[:10]}"
-        rows.select(*columns, *PARTITION_COLUMNS).createOrReplaceTempView(view)
+        rows.select(*columns, *PARTITION_COLUMNS).hint("rebalance", *PARTITION_COLUMNS).createOrReplaceTempView(view)
         try:
             if present:
                 with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):

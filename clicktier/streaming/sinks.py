@@ -62,7 +62,8 @@ class EventStoreSink:
     def __init__(self, spark: SparkSession, path: str, rules: SiteRules = DEFAULT_RULES):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.events = KeyedBatchStore(spark, f"{self.path}/events", ["ip", "time"], EVENT_WITH_SEQ)
+        self.events = KeyedBatchStore(spark, f"{self.path}/events", ["ip", "time"], EVENT_WITH_SEQ,
+                                      day_of="time")
         self.rules = rules
 
     def select(self, events: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ class EnrichSink(EventStoreSink):
         self.profiles = profiles.select("ip", "city", "register_day")
         self.out = KeyedBatchStore(spark, f"{self.path}/enriched", ["ip", "time"],
                                    T.StructType([schemas.EVENT[c] if c in schemas.EVENT.names
-                                                 else schemas.PROFILE[c] for c in ENRICHED_COLUMNS]))
+                                                 else schemas.PROFILE[c] for c in ENRICHED_COLUMNS]),
+                                   day_of="time")
 
     def derive(self, new: DataFrame, batch_id: int) -> None:
         self.out.put(new.join(self.profiles, "ip").select(*ENRICHED_COLUMNS), batch_id)

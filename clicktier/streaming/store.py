@@ -1,9 +1,12 @@
-"""A first-write-wins store of keyed rows, written one folder per micro-batch.
+"""A first-write-wins store of keyed rows, written per micro-batch.
 
 ``add(rows, batch_id)`` keeps the rows whose key no earlier batch stored and
-replaces this batch's folder with them. Rows of a batch that is replayed after
-a failure are compared only with earlier batches, so the replay stores the
-same rows again instead of losing them.
+replaces this batch's partitions with them. Rows of a batch that is replayed
+after a failure are compared only with earlier batches, so the replay stores
+the same rows again instead of losing them.
+
+Stores of events are laid out by (day, batch_id): the key check of a batch then
+reads only the days the batch touches, not the whole history.
 """
 
 from __future__ import annotations
@@ -16,27 +19,44 @@ from clicktier.operators.keys import absent_rows
 
 
 class KeyedBatchStore:
-    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType,
+                 day_of: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.schema = schema
-        self._written = False
+        self.day_of = day_of
+        self.partitions = (["day"] if day_of else []) + ["batch_id"]
+
+    def _full_schema(self) -> T.StructType:
+        extra = [T.StructField("day", T.DateType())] if self.day_of else []
+        return T.StructType(list(self.schema.fields) + extra + [T.StructField("batch_id", T.LongType())])
 
     def read(self) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
         try:
-            return self.spark.read.schema(full).option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+            return self.spark.read.schema(self._full_schema()).parquet(self.path)
         except Exception:
-            return self.spark.createDataFrame([], full)
+            return self.spark.createDataFrame([], self._full_schema())
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def _stored_for(self, rows: DataFrame, batch_id: int) -> DataFrame:
         earlier = self.read().where(F.col("batch_id") < batch_id)
-        new = (absent_rows(rows.select(*self.schema.names), earlier, self.key)
-               .checkpoint(eager=True))
-        new.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self.day_of:
+            # The days of a batch are bounded by its calendar span, not its size.
+            days = [r[0] for r in rows.select(F.to_date(self.day_of)).distinct().collect()]
+            earlier = earlier.where(F.col("day").isin(days) if days else F.lit(False))
+        return earlier
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        rows = rows.select(*self.schema.names)
+        new = absent_rows(rows, self._stored_for(rows, batch_id), self.key).checkpoint(eager=True)
+        self.put(new, batch_id)
         return new
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace this batch's folder with ``rows`` (no key check)."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        """Replace this batch's partitions with ``rows`` (no key check)."""
+        out = rows.select(*self.schema.names)
+        if self.day_of:
+            out = out.withColumn("day", F.to_date(self.day_of))
+        out = out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (out.hint("rebalance", *self.partitions).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partitions).parquet(self.path))
