@@ -70,3 +70,18 @@ def ingest_daily_quality_report(lines: DataFrame, rules: SiteRules = DEFAULT_RUL
     return (daily.join(kept, "received_day", "left")
             .select("received_day", "records", "copies", *DROP_REASONS, "events",
                     F.coalesce("new_keys", F.lit(0)).cast("bigint").alias("new_keys")))
+
+
+def uploader_quality_report(lines: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Per edge host (uploader) and UTC arrival day: records, re-delivered copies,
+    dropped records and valid events, to find a host that misbehaves."""
+    checked = checked_lines(lines, rules, keep=("uploader", "received_at"))
+    per_record = (checked.groupBy("uploader", "seq").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(F.struct(utc_date("received_at").alias("received_day"), "reason")).alias("r"))
+        .select("uploader", "seq", "rows", "r.received_day", "r.reason"))
+    return per_record.groupBy("uploader", "received_day").agg(
+        F.count(F.lit(1)).alias("records"),
+        (F.sum("rows") - F.count(F.lit(1))).cast("bigint").alias("copies"),
+        F.count(F.col("reason")).alias("dropped"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("events"))

@@ -43,6 +43,21 @@ def approx_daily_active_visitors(events: DataFrame, lg_k: int = SKETCH_LG_K) ->
         "day", F.hll_sketch_estimate("sketch").cast("double").alias("visitors_estimate"))
 
 
+def visitor_sketch_rollup(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct visitors per Monday-based week and per month.
+
+    Daily sketches are computed once and merged for the longer periods, so the
+    events are scanned once whatever the number of periods.
+    """
+    daily = daily_visitor_sketches(events, lg_k)
+    weekly = (daily.groupBy(F.next_day(F.date_sub("day", 7), "Mon").alias("period_start"))
+              .agg(F.hll_union_agg("sketch").alias("sketch")).withColumn("period", F.lit("week")))
+    monthly = (daily.groupBy(F.trunc("day", "month").alias("period_start"))
+               .agg(F.hll_union_agg("sketch").alias("sketch")).withColumn("period", F.lit("month")))
+    return weekly.unionByName(monthly).select(
+        "period", "period_start", F.hll_sketch_estimate("sketch").cast("double").alias("visitors_estimate"))
+
+
 def daily_traffic_by_content_type(events: DataFrame) -> DataFrame:
     return (events.groupBy(F.to_date("time").alias("day"), "cms_type")
             .agg(F.count(F.lit(1)).alias("events"),

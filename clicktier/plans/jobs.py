@@ -114,6 +114,10 @@ def ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.ingest_daily_quality_report(_tables(spark, data_dir).log_lines())
 
 
+def uploader_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.uploader_quality_report(_tables(spark, data_dir).log_lines())
+
+
 def shard_and_retime(spark: SparkSession, data_dir: str, shards: int = 3,
                      start: dt.datetime = dt.datetime(2024, 3, 1)) -> DataFrame:
     """Cut the archive into shards and write one folder per shard; returns the rows written."""
@@ -336,6 +340,10 @@ def approx_daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFram
     return reports.approx_daily_active_visitors(_view(spark, data_dir))
 
 
+def visitor_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.visitor_sketch_rollup(_view(spark, data_dir))
+
+
 def daily_traffic_by_content_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_traffic_by_content_type(_view(spark, data_dir))
 

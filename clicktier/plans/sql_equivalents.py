@@ -583,3 +583,15 @@ active AS (
 SELECT g.cohort_week, g.week_offset, g.cohort_size, COALESCE(a.active_visitors, 0) AS active_visitors
 FROM grid g LEFT JOIN active a ON a.cohort_week = g.cohort_week AND a.week_offset = g.week_offset
 """
+
+UPLOADER_QUALITY_SQL = _with(VALID_EVENTS_CTE, """
+records AS (
+  SELECT uploader, seq, count(*) AS rows,
+         CAST(timezone('UTC', any_value(received_at)) AS DATE) AS received_day
+  FROM log_lines GROUP BY uploader, seq
+),
+valid_seq AS (SELECT DISTINCT seq FROM valid)""") + """
+SELECT r.uploader, r.received_day, count(*) AS records, sum(r.rows) - count(*) AS copies,
+       count(*) FILTER (WHERE v.seq IS NULL) AS dropped, count(*) FILTER (WHERE v.seq IS NOT NULL) AS events
+FROM records r LEFT JOIN valid_seq v ON v.seq = r.seq GROUP BY 1, 2
+"""

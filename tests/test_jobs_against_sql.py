@@ -78,3 +78,9 @@ CASES = [
 def test_job_matches_sql(spark, data_root, folder, job, statement):
     path = os.path.join(data_root, folder)
     assert_same_rows(job(spark, path), duck(path), statement)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_uploader_quality_matches_sql(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    assert_same_rows(jobs.uploader_quality(spark, path), duck(path), sql.UPLOADER_QUALITY_SQL)
