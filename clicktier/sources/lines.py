@@ -56,9 +56,10 @@ def read_text_lines(spark: SparkSession, path: str, stream: bool = False) -> Dat
     """Plain text log files, one record per line.
 
     Text files carry no capture sequence, so ``seq`` is a unique id that grows with
-    file and position, and ``received_at`` is the file's modification time.
+    file and position, and ``received_at`` is the file's modification time. Lines
+    end at '\n' only, so a carriage return before it stays part of the text.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = (spark.readStream if stream else spark.read).option("lineSep", "\n")
     df = reader.text(_stream_path(path) if stream else path)
     return df.select(
         F.monotonically_increasing_id().alias("seq"),
