@@ -116,7 +116,7 @@ class FrequentVideoSink(EventStoreSink):
     Each batch adds per-address increments; an address whose earlier total is
     below the threshold and whose new events carry it over gets the seq of the
     event that reached it. The window runs only over this batch's new video
-    events of addresses that cross, each bounded by the threshold's distance.
+    events of addresses that cross, limited to the first ``threshold`` per address.
     """
 
     def __init__(self, spark: SparkSession, path: str, year: int,
@@ -142,7 +142,10 @@ class FrequentVideoSink(EventStoreSink):
                            & (F.col("before") + F.col("n") >= self.threshold))
                     .select("ip", (F.lit(self.threshold) - F.col("before")).alias("needed")))
         w = Window.partitionBy("ip").orderBy("seq")
-        reached = (new.join(crossing, "ip").withColumn("k", F.row_number().over(w))
+        # The literal bound lets Spark keep at most ``threshold`` rows per address on
+        # each side of the shuffle, however many events a hot address brings.
+        reached = (new.select("ip", "seq").join(crossing, "ip").withColumn("k", F.row_number().over(w))
+                   .where(F.col("k") <= self.threshold)
                    .where(F.col("k") == F.col("needed")).select("ip", F.col("seq").alias("reached_seq")))
         self.alerts.put(reached, batch_id)
         self.increments.put(added, batch_id)
