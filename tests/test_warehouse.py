@@ -63,9 +63,9 @@ def test_roll_month_keeps_the_view_and_reruns_are_harmless(spark, sample_dir):
 
 
 def test_move_stopped_after_each_step_then_rerun(spark, sample_dir):
-    reference, _ = warehouse(spark, sample_dir, "reference")
-    tiering.roll_month(reference, NEW)
-    expected = (rows(reference.table("events_hot").collect()), rows(reference.table("events_cold").collect()))
+    whole, _ = warehouse(spark, sample_dir, "whole-move")
+    tiering.roll_month(whole, NEW)
+    expected = (rows(whole.table("events_hot").collect()), rows(whole.table("events_cold").collect()))
     steps = [
         lambda wh: tiering.archive_month(wh, NEW),
         lambda wh: tiering.verify_month(wh, NEW),
