@@ -84,3 +84,20 @@ def test_job_matches_sql(spark, data_root, folder, job, statement):
 def test_uploader_quality_matches_sql(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     assert_same_rows(jobs.uploader_quality(spark, path), duck(path), sql.UPLOADER_QUALITY_SQL)
+
+
+ZONE_SENSITIVE = [(jobs.late_arrivals, sql.LATE_ARRIVALS_SQL), (jobs.ingest_quality, sql.INGEST_QUALITY_SQL),
+                  (jobs.hourly_traffic_profile, sql.HOURLY_PROFILE_SQL),
+                  (jobs.weekly_cohort_retention, sql.COHORT_RETENTION_SQL),
+                  (jobs.shard_and_retime, sql.SHARD_AND_RETIME_SQL)]
+
+
+@pytest.mark.parametrize("job,statement", ZONE_SENSITIVE, ids=[c[0].__name__ for c in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_session_zone(spark, data_root, job, statement):
+    path = os.path.join(data_root, "sf0.001")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same_rows(job(spark, path), duck(path), statement)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
