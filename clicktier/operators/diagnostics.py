@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clicktier.config import DEFAULT_RULES, SiteRules, TierWindow
 from clicktier.functions.calendar import utc_date
 from clicktier.operators.keys import in_window
-from clicktier.operators.parse import DROP_REASONS, checked_lines
+from clicktier.operators.parse import BAD_ID, DROP_REASONS, REFUSED, SHORT_PATH, UNKNOWN_TYPE, checked_lines
 
 
 def _entry(name: str, dropped: bool, cond):
@@ -38,12 +38,12 @@ def diagnostics_of(checked: DataFrame, window: TierWindow | None,
     two_parts = F.col("path_parts") >= 2
     candidates = [
         F.when(~valid, F.struct(F.col("reason").alias("reason"), F.lit(True).alias("dropped"))),
-        _entry("short_path", False, valid & ~two_parts),
-        _entry("unknown_type", False, valid & two_parts & ~F.col("cms_type").isin(list(rules.known_types))),
-        _entry("bad_id", False, valid & two_parts & (F.col("cms_id") == -1)),
+        _entry(SHORT_PATH, False, valid & ~two_parts),
+        _entry(UNKNOWN_TYPE, False, valid & two_parts & ~F.col("cms_type").isin(list(rules.known_types))),
+        _entry(BAD_ID, False, valid & two_parts & (F.col("cms_id") == -1)),
     ]
     if window is not None:
-        candidates.append(_entry("refused_range", True, valid & ~in_window(window)))
+        candidates.append(_entry(REFUSED, True, valid & ~in_window(window)))
     entries = F.array_compact(F.array(*candidates))
     return (checked.select("seq", "value", F.explode(entries).alias("e"))
             .select("seq", "value", F.col("e.reason").alias("reason"), F.col("e.dropped").alias("dropped"))

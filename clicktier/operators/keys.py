@@ -39,22 +39,25 @@ def hot_range_admission(first_events: DataFrame, window: TierWindow) -> DataFram
     return first_events.select("ip", "time", "seq", in_window(window).alias("admitted"))
 
 
-def stored_keys_like(stored: DataFrame, new_keys: DataFrame, key: list[str]) -> DataFrame:
+def stored_keys_like(stored: DataFrame, new_keys: DataFrame, key: list[str],
+                     key_count: int | None = None) -> DataFrame:
     """Stored keys that also occur among ``new_keys``.
 
-    The new side is a bounded batch: when its size is within the limit it is
-    broadcast and the stored side is only scanned (never shuffled); otherwise
-    both sides are shuffled on the key.
+    The new side is a bounded batch: when its number of distinct keys (counted
+    here unless ``key_count`` gives it) is within the limit it is broadcast and
+    the stored side is only scanned, never shuffled; otherwise both sides are
+    shuffled on the key.
     """
     keys = new_keys.select(*key).distinct()
-    if keys.count() <= KEY_BROADCAST_LIMIT:
+    if (keys.count() if key_count is None else key_count) <= KEY_BROADCAST_LIMIT:
         keys = F.broadcast(keys)
     return stored.select(*key).join(keys, key, "left_semi")
 
 
-def absent_rows(new_rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+def absent_rows(new_rows: DataFrame, stored: DataFrame, key: list[str],
+                key_count: int | None = None) -> DataFrame:
     """Rows of ``new_rows`` whose key the stored data does not hold."""
-    return new_rows.join(stored_keys_like(stored, new_rows, key), key, "left_anti")
+    return new_rows.join(stored_keys_like(stored, new_rows, key, key_count), key, "left_anti")
 
 
 def touched_days(rows: DataFrame, time: str = "time") -> list[dt.date]:

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from clicktier.config import DEFAULT_RULES, SiteRules
 from clicktier.functions import logline, url
 
-EXTRACTED_COLUMNS = ["seq", "time", "ip", "url", "traffic"]
 VALID_EVENT_COLUMNS = ["seq", "url", "cms_type", "cms_id", "traffic", "ip", "time"]
 
 # Reasons for dropping a record, in the order they are checked.
 DROP_REASONS = ["null_value", "short_line", "off_site_referer", "blocked_address",
                 "bad_size", "bad_time"]
-# Warnings on valid events, which are kept.
-WARNINGS = ["short_path", "unknown_type", "bad_id"]
+# Warnings on valid events, which are kept: fewer than two path parts, a content
+# type outside the known ones, an id that is not a 32-bit integer.
+SHORT_PATH, UNKNOWN_TYPE, BAD_ID = "short_path", "unknown_type", "bad_id"
+# A valid event outside the hot tier's admission window.
 REFUSED = "refused_range"
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from clicktier.config import DEFAULT_RULES, SiteRules, TierWindow
 from clicktier.functions.calendar import partition_values
 from clicktier.operators.diagnostics import ingest_diagnostics
-from clicktier.operators.keys import (absent_rows, day_partition_filter, first_by_seq, in_window,
-                                     touched_days)
+from clicktier.operators.keys import absent_rows, day_partition_filter, first_by_seq, in_window
 from clicktier.operators.parse import valid_events
 from clicktier.operators.regions import lookup_province
 from clicktier.plans.warehouse import Warehouse
@@ -71,9 +70,12 @@ def insert_events_if_absent(wh: Warehouse, events: DataFrame, keep: bool = True)
     """
     window = wh.hot_window()
     admitted = events.where(in_window(window))
-    # Only the day partitions the new events fall in can hold their keys.
-    stored = wh.table("events_hot").where(day_partition_filter(touched_days(admitted)))
-    new = (absent_rows(admitted.select(*EVENT_COLUMNS), stored, ["ip", "time"])
+    # One pass gives the number of keys (events holds one row per key) and the days
+    # they fall in (at most the window's days); only those day partitions can hold them.
+    stats = admitted.agg(F.count(F.lit(1)).alias("n"),
+                         F.collect_set(F.to_date("time")).alias("days")).collect()[0]
+    stored = wh.table("events_hot").where(day_partition_filter(sorted(stats["days"])))
+    new = (absent_rows(admitted.select(*EVENT_COLUMNS), stored, ["ip", "time"], key_count=stats["n"])
            .select(*EVENT_COLUMNS, *partition_values("time")))
     if keep:
         new = new.checkpoint(eager=True)

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktier.config import DEFAULT_RULES, TierWindow
+from clicktier.config import DEFAULT_RULES, TierWindow, add_months
 from clicktier.operators import behaviour, diagnostics, parse, regions, reports, reshape, tags, views
 from clicktier.operators.keys import first_by_seq, hot_range_admission
 from clicktier.plans import ingest, tiering
@@ -313,8 +313,7 @@ def partition_stats(spark: SparkSession, data_dir: str, month: dt.date = dt.date
 
 def hot_cold_reconciliation(spark: SparkSession, data_dir: str, month_end: dt.date = MOVE_TO) -> DataFrame:
     t = _tables(spark, data_dir)
-    start = dt.date(month_end.year if month_end.month > 1 else month_end.year - 1,
-                    month_end.month - 1 if month_end.month > 1 else 12, 1)
+    start = add_months(month_end, -1)
     hot = views.time_range(t.hot_events(), start, month_end).select("ip", "time")
     cold = views.time_range(t.cold_events(), start, month_end).select("ip", "time")
     return hot.join(cold, ["ip", "time"], "left_anti").distinct()

@@ -9,14 +9,6 @@ LOG_LINE = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
-EXTRACTED = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("time", T.StringType()),
-    T.StructField("ip", T.StringType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("traffic", T.StringType()),
-])
-
 # The six columns of an event, in the order the cold tier and the views use.
 EVENT_COLUMNS = ["url", "cms_type", "cms_id", "traffic", "ip", "time"]
 # The hot tier's own column order.
