@@ -60,14 +60,6 @@ def absent_rows(new_rows: DataFrame, stored: DataFrame, key: list[str],
     return new_rows.join(stored_keys_like(stored, new_rows, key, key_count), key, "left_anti")
 
 
-def touched_days(rows: DataFrame, time: str = "time") -> list[dt.date]:
-    """Distinct event days of a batch, for pruning stored day partitions.
-
-    The list is bounded by the calendar span of the batch, not by its rows.
-    """
-    return sorted(r[0] for r in rows.select(F.to_date(time)).distinct().collect())
-
-
 def day_partition_filter(days: list[dt.date]):
     """A predicate on (year, month, day) partition columns selecting ``days``."""
     cond = F.lit(False)
