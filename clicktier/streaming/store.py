@@ -38,17 +38,23 @@ class KeyedBatchStore:
         except Exception:
             return self.spark.createDataFrame([], self._full_schema())
 
-    def _stored_for(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the rows whose key no earlier batch stored.
+
+        ``rows`` holds one row per key. One aggregate gives their number (which
+        decides the broadcast of the keys) and, for event stores, the days they
+        fall in; the days of a batch are bounded by its calendar span.
+        """
+        rows = rows.select(*self.schema.names)
         earlier = self.read().where(F.col("batch_id") < batch_id)
         if self.day_of:
-            # The days of a batch are bounded by its calendar span, not its size.
-            days = [r[0] for r in rows.select(F.to_date(self.day_of)).distinct().collect()]
+            stats = rows.agg(F.count(F.lit(1)).alias("n"),
+                             F.collect_set(F.to_date(self.day_of)).alias("days")).collect()[0]
+            days = list(stats["days"])
             earlier = earlier.where(F.col("day").isin(days) if days else F.lit(False))
-        return earlier
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        rows = rows.select(*self.schema.names)
-        new = absent_rows(rows, self._stored_for(rows, batch_id), self.key).checkpoint(eager=True)
+        else:
+            stats = {"n": rows.count()}
+        new = absent_rows(rows, earlier, self.key, key_count=stats["n"]).checkpoint(eager=True)
         self.put(new, batch_id)
         return new
 
