@@ -18,6 +18,12 @@ def url_host(url: Column | str = "url") -> Column:
     return F.try_parse_url(u, F.lit("HOST"))
 
 
+def url_path(url: Column | str = "url") -> Column:
+    """The raw (percent-encoded) path, without query or fragment."""
+    u = F.col(url) if isinstance(url, str) else url
+    return F.try_parse_url(u, F.lit("PATH"))
+
+
 def url_path_parts(url: Column | str = "url") -> Column:
     """The path without query or fragment, less one leading '/', split on '/'."""
     u = F.col(url) if isinstance(url, str) else url

@@ -85,3 +85,18 @@ def uploader_quality_report(lines: DataFrame, rules: SiteRules = DEFAULT_RULES)
         (F.sum("rows") - F.count(F.lit(1))).cast("bigint").alias("copies"),
         F.count(F.col("reason")).alias("dropped"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("events"))
+
+
+def referer_path_errors(lines: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Referer paths of valid events that the content rules cannot classify, per warning,
+    with the number of distinct records, ranked within each warning (most first)."""
+    from pyspark.sql import Window
+    from clicktier.functions.url import url_path
+    checked = checked_lines(lines, rules)
+    flagged = diagnostics_of(checked, None, rules).where(~F.col("dropped"))
+    events = checked.where(F.col("reason").isNull()).select("seq", "url")
+    paths = (flagged.select("seq", "reason").distinct().join(events.distinct(), "seq")
+             .groupBy("reason", url_path("url").alias("path"))
+             .agg(F.count_distinct("seq").alias("lines")))
+    w = Window.partitionBy("reason").orderBy(F.col("lines").desc(), F.col("path"))
+    return paths.select("reason", F.row_number().over(w).alias("rank"), "path", "lines")

@@ -114,6 +114,10 @@ def ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.ingest_daily_quality_report(_tables(spark, data_dir).log_lines())
 
 
+def referer_path_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.referer_path_errors(_tables(spark, data_dir).log_lines())
+
+
 def uploader_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.uploader_quality_report(_tables(spark, data_dir).log_lines())
 

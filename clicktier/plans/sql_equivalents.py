@@ -595,3 +595,22 @@ SELECT r.uploader, r.received_day, count(*) AS records, sum(r.rows) - count(*) A
        count(*) FILTER (WHERE v.seq IS NULL) AS dropped, count(*) FILTER (WHERE v.seq IS NOT NULL) AS events
 FROM records r LEFT JOIN valid_seq v ON v.seq = r.seq GROUP BY 1, 2
 """
+
+REFERER_PATH_ERRORS_SQL = _with(VALID_EVENTS_CTE, """
+flagged AS (
+  SELECT DISTINCT seq, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path,
+    CASE WHEN path_parts < 2 THEN 'short_path' END AS r1,
+    CASE WHEN path_parts >= 2 AND cms_type NOT IN ('video', 'code', 'learn', 'article') THEN 'unknown_type' END AS r2,
+    CASE WHEN path_parts >= 2 AND cms_id = -1 THEN 'bad_id' END AS r3
+  FROM valid
+),
+reasons AS (
+  SELECT seq, path, r1 AS reason FROM flagged WHERE r1 IS NOT NULL
+  UNION ALL SELECT seq, path, r2 FROM flagged WHERE r2 IS NOT NULL
+  UNION ALL SELECT seq, path, r3 FROM flagged WHERE r3 IS NOT NULL
+),
+counted AS (SELECT reason, path, count(DISTINCT seq) AS lines FROM reasons GROUP BY 1, 2)""") + """
+SELECT reason, CAST(row_number() OVER (PARTITION BY reason ORDER BY lines DESC, path) AS INTEGER) AS rank,
+       path, lines
+FROM counted
+"""

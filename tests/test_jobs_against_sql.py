@@ -101,3 +101,9 @@ def test_results_do_not_depend_on_session_zone(spark, data_root, job, statement)
         assert_same_rows(job(spark, path), duck(path), statement)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_referer_path_errors_match_sql(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    assert_same_rows(jobs.referer_path_errors(spark, path), duck(path), sql.REFERER_PATH_ERRORS_SQL)

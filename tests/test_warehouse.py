@@ -117,3 +117,13 @@ def test_create_keeps_rows_unless_dropping(spark, sample_dir):
     assert cols[("events_hot", "time")] == ("timestamp_ntz", False)
     assert cols[("events_cold", "day")] == ("smallint", True)
     assert cols[("event_external_view", "register_day")] == ("date", False)
+
+
+def test_batch_ingest_twice_equals_once(spark, sample_dir):
+    t = InputTables(spark, sample_dir)
+    out = work_area(spark, "batch-twice")
+    once = rows(ingest.batch_ingest(t.log_lines(), out).collect())
+    twice = rows(ingest.batch_ingest(t.log_lines(), out).collect())
+    assert once == twice
+    diag = spark.read.parquet(f"{out}/diagnostics")
+    assert diag.count() == diag.select("seq", "reason").distinct().count()
