@@ -272,6 +272,18 @@ class Warehouse:
                            f"SELECT {nulls} WHERE false")
         self.refresh(table)
 
+    def compact_days(self, table: str, days: list[dt.date]) -> None:
+        """Rewrite the given day partitions of an event tier into few files each.
+
+        Micro-batches append small files to the days they touch; compaction reads
+        those days once (checkpointed to the shared folder, so the overwrite never
+        reads the files it replaces) and replaces each day as a whole.
+        """
+        from clicktier.operators.keys import day_partition_filter
+        rows = (self.table(table).where(day_partition_filter(days))
+                .select(*STORED_EVENT_COLUMNS).checkpoint(eager=True))
+        self.replace_days(table, rows, days, EVENT_COLUMNS)
+
     # ---- seeding from existing data --------------------------------------
     def load(self, hot: DataFrame | None = None, cold: DataFrame | None = None,
              profiles: DataFrame | None = None) -> "Warehouse":

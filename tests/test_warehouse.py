@@ -127,3 +127,16 @@ def test_batch_ingest_twice_equals_once(spark, sample_dir):
     assert once == twice
     diag = spark.read.parquet(f"{out}/diagnostics")
     assert diag.count() == diag.select("seq", "reason").distinct().count()
+
+
+def test_compaction_keeps_rows_and_merges_files(spark, sample_dir):
+    wh, t = warehouse(spark, sample_dir, "compact")
+    firsts = ingest.first_events(t.log_lines())
+    for part in range(4):
+        ingest.insert_events_if_absent(wh, firsts.where(F.col("seq") % 4 == part), keep=False)
+    before_rows = rows(wh.table("events_hot").collect())
+    days = sorted({r[0] for r in wh.table("events_hot").select(F.to_date("time")).distinct().collect()})
+    before_files = len(wh.table("events_hot").inputFiles())
+    wh.compact_days("events_hot", days)
+    assert rows(wh.table("events_hot").collect()) == before_rows
+    assert len(wh.table("events_hot").inputFiles()) < before_files
