@@ -69,8 +69,3 @@ def as_date(value: str | dt.date) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
-
-
-def month_start(value: str | dt.date) -> dt.date:
-    day = as_date(value)
-    return dt.date(day.year, day.month, 1)
