@@ -51,30 +51,37 @@ def _warehouse(spark: SparkSession, data_dir: str, label: str, boundary: dt.date
 # ---- reading and parsing the log ----------------------------------------
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log records (seq, value, received_at) with a fixed schema; text unchanged, nulls kept."""
     return read_lines(spark, _tables(spark, data_dir).path("log_lines"))
 
 
 def extracted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw time, address, referer and size text of every line with at least 12 tokens."""
     return parse.log_extract(_tables(spark, data_dir).log_lines())
 
 
 def on_site_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracted rows whose referer is an absolute URL on the site host."""
     return parse.referer_host_filter(extracted_fields(spark, data_dir))
 
 
 def unblocked_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-site rows without the blocked client addresses."""
     return parse.blocked_ip_filter(on_site_fields(spark, data_dir))
 
 
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid typed events with content type and id; bad sizes and clocks dropped."""
     return parse.event_format(unblocked_fields(spark, data_dir))
 
 
 def ingest_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dropped, refused or doubtful record with its reason."""
     return diagnostics.ingest_diagnostics(_tables(spark, data_dir).log_lines(), TierWindow(VIEW_BOUNDARY))
 
 
 def hot_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-write events with whether the hot tier's window admits them."""
     firsts = ingest.first_events(_tables(spark, data_dir).log_lines())
     return hot_range_admission(firsts, TierWindow(VIEW_BOUNDARY))
 
@@ -89,36 +96,44 @@ def publish_records(spark: SparkSession, data_dir: str, topic: str = "weblogs",
 
 
 def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill: deduplicated events of the whole log written as day-partitioned Parquet."""
     out = work_area(spark, "batch-ingest")
     return ingest.batch_ingest(_tables(spark, data_dir).log_lines(), out)
 
 
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address-and-second keys reached by several records, and the record kept."""
     return reports.duplicate_event_report(parse.valid_events(_tables(spark, data_dir).log_lines()))
 
 
 def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 addresses with the most records, to spot proxies and robots."""
     return reports.heavy_hitter_visitors(_tables(spark, data_dir).log_lines())
 
 
 def referer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referer hosts of the log lines and whether the site filter keeps them."""
     return reports.referer_host_breakdown(extracted_fields(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late valid events arrive compared with their clock, per arrival day."""
     checked = parse.checked_lines(_tables(spark, data_dir).log_lines(), DEFAULT_RULES, keep=("received_at",))
     return reports.late_arrival_report(checked.where(F.col("reason").isNull()))
 
 
 def ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: records, copies, drops per reason, events and new keys."""
     return diagnostics.ingest_daily_quality_report(_tables(spark, data_dir).log_lines())
 
 
 def referer_path_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referer paths the content rules flag, ranked per warning."""
     return diagnostics.referer_path_errors(_tables(spark, data_dir).log_lines())
 
 
 def uploader_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per edge host and arrival day: records, copies, drops and events."""
     return diagnostics.uploader_quality_report(_tables(spark, data_dir).log_lines())
 
 
@@ -136,6 +151,7 @@ def shard_and_retime(spark: SparkSession, data_dir: str, shards: int = 3,
 # ---- addresses and profiles -----------------------------------------------
 
 def ip_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province of every distinct hot-tier address from the range directory."""
     t = _tables(spark, data_dir)
     return regions.ip_region_join(t.hot_events(), t.ip_ranges())
 
@@ -152,6 +168,7 @@ def ip_ranges_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profiles_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor profiles rebuilt from stored events: first day and province."""
     t = _tables(spark, data_dir)
     view = _view(spark, data_dir)
     firsts = view.groupBy("ip").agg(F.to_date(F.min("time")).alias("register_day"))
@@ -159,12 +176,14 @@ def profiles_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append admitted new events to the hot tier, first write wins; returns the appended rows."""
     wh = _warehouse(spark, data_dir, "insert-events", cold=False, profiles=False)
     firsts = ingest.first_events(_tables(spark, data_dir).log_lines())
     return ingest.insert_events_if_absent(wh, firsts)
 
 
 def insert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add profiles of addresses first seen in the log; stored profiles never change."""
     t = _tables(spark, data_dir)
     wh = _warehouse(spark, data_dir, "insert-profiles", hot=False, cold=False)
     days = ingest.first_seen_days(parse.valid_events(t.log_lines()))
@@ -173,22 +192,26 @@ def insert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the warehouse tables and views; returns their columns."""
     return _warehouse(spark, data_dir, "warehouse").describe()
 
 
 # ---- views ------------------------------------------------------------------
 
 def event_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events: hot rows from the boundary month on, placed cold rows before it."""
     return _view(spark, data_dir)
 
 
 def year_to_date_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the run date's year before the run date."""
     return views.year_to_date(_view(spark, data_dir), RUN_DATE)
 
 
 def time_range_events(spark: SparkSession, data_dir: str,
                       start: dt.datetime | None = dt.datetime(2024, 1, 15),
                       end: dt.datetime | None = dt.datetime(2024, 2, 15)) -> DataFrame:
+    """Events in a half-open time range, reading only partitions that can hold them."""
     return views.time_range(_view(spark, data_dir), start, end)
 
 
@@ -206,6 +229,7 @@ def _ytd(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> Da
 
 
 def frequent_video_tag(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Visitors with at least 100 video events this year, stored as the run date's snapshot."""
     wh = _warehouse(spark, data_dir, "tag-video", profiles=False)
     ytd = views.year_to_date(wh.table("event_view"), run_date)
     members = tags.frequent_video(ytd, run_date)
@@ -214,6 +238,7 @@ def frequent_video_tag(spark: SparkSession, data_dir: str, run_date: dt.date = R
 
 
 def frequent_video_tag_unbounded(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The video tag over all cold rows of the year plus hot rows before the run date."""
     wh = _warehouse(spark, data_dir, "tag-video-unbounded", profiles=False)
     rows = views.unbounded_year_reads(wh.table("events_hot"), wh.table("events_cold"), run_date)
     members = tags.frequent_video(rows, run_date)
@@ -222,6 +247,7 @@ def frequent_video_tag_unbounded(spark: SparkSession, data_dir: str, run_date: d
 
 
 def new_visitor_tag(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Visitors first seen in the seven days before the run date, stored as its snapshot."""
     wh = _warehouse(spark, data_dir, "tag-new", hot=False, cold=False)
     members = tags.new_visitors(wh.table("profiles"), run_date)
     wh.replace_day("tag_new_visitors", run_date, members, ["ip"])
@@ -239,6 +265,7 @@ def _days(first: dt.date, last: dt.date) -> list[dt.date]:
 
 def frequent_video_backfill(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2024, 3, 1),
                             last: dt.date = RUN_DATE) -> DataFrame:
+    """The video tag recomputed for every day of a range in one pass."""
     wh = _warehouse(spark, data_dir, "tag-video-backfill", profiles=False)
     members = tags.stamped(tags.frequent_video_over_range(wh.table("event_view"), first, last))
     wh.replace_days("tag_frequent_video", members.checkpoint(eager=True), _days(first, last), ["ip"])
@@ -247,6 +274,7 @@ def frequent_video_backfill(spark: SparkSession, data_dir: str, first: dt.date =
 
 def new_visitor_backfill(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2024, 2, 1),
                          last: dt.date = RUN_DATE) -> DataFrame:
+    """The new-visitor tag recomputed for every day of a range in one pass."""
     wh = _warehouse(spark, data_dir, "tag-new-backfill", hot=False, cold=False)
     members = tags.stamped(tags.new_visitors_over_range(wh.table("profiles"), first, last))
     wh.replace_days("tag_new_visitors", members.checkpoint(eager=True), _days(first, last), ["ip"])
@@ -268,54 +296,64 @@ def _members_around(spark: SparkSession, data_dir: str, run_date: dt.date) -> Da
 
 
 def tag_changes(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Who joined or left each tag between the day before and the run date."""
     return tags.membership_changes(_members_around(spark, data_dir, run_date), run_date)
 
 
 def tag_matrix(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Per tagged visitor, which tags hold at the run date."""
     video = tags.visit_threshold(_ytd(spark, data_dir, run_date))
     new = tags.new_visitor_ips(_tables(spark, data_dir).profiles(), run_date)
     return tags.tag_matrix(video, new)
 
 
 def visit_counts(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Per visitor, events and video events this year before the run date."""
     return tags.visit_counts(_ytd(spark, data_dir, run_date))
 
 
 # ---- tiering ----------------------------------------------------------------
 
 def archive_month(spark: SparkSession, data_dir: str, month_end: dt.date = MOVE_TO) -> DataFrame:
+    """Append last month's hot events to the cold tier without duplicating keys."""
     wh = _warehouse(spark, data_dir, "archive", profiles=False)
     return tiering.archive_month(wh, month_end)
 
 
 def shift_hot_window(spark: SparkSession, data_dir: str, new_start: dt.date = MOVE_TO) -> DataFrame:
+    """Drop the archived month from the hot tier and admit the next month."""
     wh = _warehouse(spark, data_dir, "shift", cold=False, profiles=False)
     tiering.shift_hot_window(wh, new_start)
     return wh.table("events_hot").select(*HOT_COLUMNS)
 
 
 def advance_boundary(spark: SparkSession, data_dir: str, boundary: dt.date = MOVE_TO) -> DataFrame:
+    """Store a new boundary month and redefine the event view at it."""
     wh = _warehouse(spark, data_dir, "boundary", profiles=False)
     wh.set_boundary(boundary)
     return wh.table("event_view")
 
 
 def roll_month(spark: SparkSession, data_dir: str, boundary: dt.date = MOVE_TO) -> DataFrame:
+    """The whole monthly move; returns the cold rows of the moved month."""
     wh = _warehouse(spark, data_dir, "roll", profiles=False)
     return tiering.roll_month(wh, boundary)
 
 
 def roll_month_catch_up(spark: SparkSession, data_dir: str, target: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
+    """Move missed months one at a time up to a target boundary."""
     wh = _warehouse(spark, data_dir, "catch-up", profiles=False)
     return tiering.roll_month_catch_up(wh, target)
 
 
 def partition_stats(spark: SparkSession, data_dir: str, month: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Row statistics of the cold partitions of one month, kept in the catalog."""
     wh = _warehouse(spark, data_dir, "stats", hot=False, profiles=False)
     return tiering.partition_stats(wh, month)
 
 
 def hot_cold_reconciliation(spark: SparkSession, data_dir: str, month_end: dt.date = MOVE_TO) -> DataFrame:
+    """Hot events of a month the cold tier lacks; empty means safe to drop."""
     t = _tables(spark, data_dir)
     start = add_months(month_end, -1)
     hot = views.time_range(t.hot_events(), start, month_end).select("ip", "time")
@@ -324,10 +362,12 @@ def hot_cold_reconciliation(spark: SparkSession, data_dir: str, month_end: dt.da
 
 
 def partition_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cold rows whose partition values disagree with their time."""
     return reports.partition_consistency_check(_tables(spark, data_dir).cold_events())
 
 
 def cold_tier_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite affected cold partitions so each event appears once, in its own day."""
     wh = _warehouse(spark, data_dir, "repair", hot=False, profiles=False)
     tiering.repair_cold_tier(wh)
     return wh.table("events_cold")
@@ -336,82 +376,102 @@ def cold_tier_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reports over the event view ---------------------------------------------
 
 def daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct visitors per day."""
     return reports.daily_active_visitors(_view(spark, data_dir))
 
 
 def approx_daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-estimated distinct visitors per day (exact for small days)."""
     return reports.approx_daily_active_visitors(_view(spark, data_dir))
 
 
 def visitor_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-estimated distinct visitors per week and per month."""
     return reports.visitor_sketch_rollup(_view(spark, data_dir))
 
 
 def daily_traffic_by_content_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and content type: events, visitors and traffic."""
     return reports.daily_traffic_by_content_type(_view(spark, data_dir))
 
 
 def monthly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct visitors per month."""
     return reports.monthly_event_counts(_view(spark, data_dir))
 
 
 def top_content_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most visited items per month and known content type."""
     return reports.top_content_by_visits(_view(spark, data_dir))
 
 
 def province_visitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors and events per province of the visitor profile."""
     return reports.province_visitor_counts(enriched_events(spark, data_dir))
 
 
 def province_content_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and traffic by province and type, with subtotals and a total."""
     return reports.province_content_rollup(enriched_events(spark, data_dir))
 
 
 def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and mean response size per hour of the day."""
     return reports.hourly_traffic_profile(_view(spark, data_dir))
 
 
 def new_visitor_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New profiles per registration day and the running total."""
     return reports.new_visitor_daily_counts(_tables(spark, data_dir).profiles())
 
 
 def visitor_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visitor: first and last time, events, active days, video events, traffic."""
     return reports.visitor_activity_summary(_view(spark, data_dir))
 
 
 def traffic_percentiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of response size per type."""
     return reports.traffic_percentiles_by_type(_view(spark, data_dir))
 
 
 def unknown_content_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content types outside the known ones, with events and visitors."""
     return reports.unknown_content_types(_view(spark, data_dir))
 
 
 def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, events and addresses without a profile."""
     return reports.profile_coverage_report(_view(spark, data_dir), _tables(spark, data_dir).profiles())
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str, until: dt.date = RUN_DATE) -> DataFrame:
+    """Weekly retention of visitors by the week they were first seen."""
     return reports.weekly_cohort_retention(_view(spark, data_dir), _tables(spark, data_dir).profiles(), until)
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits cut into sessions at more than 30 minutes of silence."""
     return behaviour.sessionize(_view(spark, data_dir))
 
 
 def visit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's longest run of consecutive active days."""
     return behaviour.visit_streaks(_view(spark, data_dir))
 
 
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors grouped by the mix of content types they view."""
     return behaviour.visitor_segments(_view(spark, data_dir))
 
 
 def daily_traffic_forecast(spark: SparkSession, data_dir: str, last_day: dt.date = dt.date(2024, 3, 14)) -> DataFrame:
+    """Forecast of daily events per content type for the next week."""
     return behaviour.daily_traffic_forecast(_view(spark, data_dir), last_day)
 
 
 def frequent_video_propensity(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Likelihood that each visitor reaches the video threshold by year end."""
     return behaviour.frequent_video_propensity(_view(spark, data_dir), as_of)
 
 

@@ -56,6 +56,7 @@ def ingest_warehouse(spark: SparkSession, data_dir: str, area: str,
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into the hot tier and profiles (first write wins) with diagnostics; returns the hot table."""
     area = work_area(spark, "stream-ingest")
     wh, sink = ingest_warehouse(spark, data_dir, area)
     run_to_end(start_ingest(spark, InputTables(spark, data_dir).path("log_lines"), sink, f"{area}/checkpoint"))
@@ -63,6 +64,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per address from the stream, for its first event to arrive."""
     area = work_area(spark, "stream-first-seen")
     t = InputTables(spark, data_dir)
     sink = FirstSeenSink(spark, area, t.ip_ranges())
@@ -84,6 +86,7 @@ def run_expiring_profiles(spark: SparkSession, source: str, sink: ExpiringProfil
 
 
 def stream_first_seen_ttl(spark: SparkSession, data_dir: str, ttl_ms: int = 3_600_000) -> DataFrame:
+    """Profiles from the stream, forgetting an address an hour after it was last seen."""
     area = work_area(spark, "stream-first-seen-ttl")
     t = InputTables(spark, data_dir)
     sink = ExpiringProfilesSink(spark, area, t.ip_ranges())
@@ -92,6 +95,7 @@ def stream_first_seen_ttl(spark: SparkSession, data_dir: str, ttl_ms: int = 3_60
 
 
 def stream_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed first-write events joined with the stored visitor profile."""
     area = work_area(spark, "stream-enriched")
     t = InputTables(spark, data_dir)
     sink = EnrichSink(spark, area, t.profiles())
@@ -100,6 +104,7 @@ def stream_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of first-write events per day and content type."""
     area = work_area(spark, "stream-daily-counts")
     t = InputTables(spark, data_dir)
     sink = DailyCountSink(spark, area)
@@ -108,6 +113,7 @@ def stream_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_frequent_video(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Alert once per address when its video events this year reach the threshold."""
     area = work_area(spark, "stream-frequent-video")
     t = InputTables(spark, data_dir)
     sink = FrequentVideoSink(spark, area, year)
