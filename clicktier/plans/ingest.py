@@ -12,6 +12,7 @@ from clicktier.operators.keys import absent_rows, day_partition_filter, first_by
 from clicktier.operators.parse import valid_events
 from clicktier.operators.regions import lookup_province
 from clicktier.plans.warehouse import Warehouse
+from clicktier.sources.tables import read_if_present
 from clicktier.schemas import EVENT_COLUMNS, HOT_COLUMNS, PROFILE_COLUMNS
 
 
@@ -55,10 +56,7 @@ def batch_ingest(lines: DataFrame, out: str, rules: SiteRules = DEFAULT_RULES,
 
 
 def _existing(spark, path: str, schema):
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return None
+    return read_if_present(spark, path, schema)
 
 
 def insert_events_if_absent(wh: Warehouse, events: DataFrame, keep: bool = True) -> DataFrame | None:

@@ -157,11 +157,11 @@ class Warehouse:
         return self._state[key]
 
     def _load_state(self, key: str) -> dt.date | None:
-        try:
-            rows = (self.spark.read.schema("written STRING, value STRING").json(self._state_path(key))
-                    .agg(F.max_by("value", "written").alias("v")).collect())
-        except Exception:
+        from clicktier.sources.tables import read_if_present
+        stored = read_if_present(self.spark, self._state_path(key), "written STRING, value STRING", "json")
+        if stored is None:
             return None
+        rows = stored.agg(F.max_by("value", "written").alias("v")).collect()
         value = rows[0]["v"] if rows else None
         return dt.date.fromisoformat(value) if value else None
 

@@ -24,6 +24,26 @@ def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def is_missing_path(error: Exception) -> bool:
+    """True when a read failed only because nothing was written there yet."""
+    text = str(error)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "Path does not exist" in text
+
+
+def read_if_present(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame | None:
+    """Read a table that a previous run may have written; None when the path is missing.
+
+    Any other failure is raised: treating it as "nothing stored" would let
+    first-write checks pass rows that are already stored.
+    """
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except Exception as error:
+        if is_missing_path(error):
+            return None
+        raise
+
+
 class InputTables:
     """The tables of one data folder, each stored as ``<folder>/<name>.parquet``."""
 

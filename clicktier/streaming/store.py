@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktier.operators.keys import absent_rows
+from clicktier.sources.tables import read_if_present
 
 
 class KeyedBatchStore:
@@ -33,10 +34,8 @@ class KeyedBatchStore:
         return T.StructType(list(self.schema.fields) + extra + [T.StructField("batch_id", T.LongType())])
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self._full_schema()).parquet(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], self._full_schema())
+        stored = read_if_present(self.spark, self.path, self._full_schema())
+        return stored if stored is not None else self.spark.createDataFrame([], self._full_schema())
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the rows whose key no earlier batch stored.
