@@ -42,15 +42,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir`` (or set on
-    the SparkContext). Only when nothing is set, as in local runs and tests, a
-    fresh local folder is created and registered.
+    This is the folder named by ``spark.checkpoint.dir`` or set on the
+    SparkContext. When nothing is set, a session with a ``local`` master gets a
+    fresh local folder; on a cluster, whose executors could not share one, this
+    raises an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = sc.getConf().get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="clicktier-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
