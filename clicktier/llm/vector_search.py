@@ -1,8 +1,9 @@
 """Exact top-k inner products by searching a tree of queries against a tree of vectors.
 
 Each node of a cover tree holds points within its covering radius of a centre;
-its children's centres lie farther than half that radius from each other. Two
-nodes are passed over when no pair of their points can beat the worst k-th score
+its children's centres lie farther than half that radius from each other, and
+there are at most CHILDREN of them, since vectors of many dimensions are nearly
+all far apart. Two nodes are passed over when no pair of their points can beat the worst k-th score
 among the node's queries.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LEAF = 256
+CHILDREN = 64
 BLOCK_ROWS = 4096
 TOP = 5
 SCALE = 256
@@ -50,7 +52,7 @@ def cover_tree(vectors: np.ndarray, squares: np.ndarray, points: np.ndarray, cen
     if len(points) <= LEAF or node.radius ** 2 <= 1e-6 * squares[centre]:
         return node
     member, chosen = np.zeros(len(points), int), [centre]
-    while nearest.max() > node.radius / 2:
+    while len(chosen) < CHILDREN and nearest.max() > node.radius / 2:
         far = int(points[nearest.argmax()])
         distance = _distances(vectors, squares, points, far)
         closer = distance < nearest
