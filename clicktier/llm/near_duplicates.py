@@ -39,9 +39,9 @@ def signed(docs: DataFrame) -> DataFrame:
     return score_rows(docs, ["doc_id"], "n_shingles long, set_a long, set_b long, registers binary, buckets array<bigint>", run)
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """(a, b) pairs of a bucket's leaders and its members, once each."""
-    placed = classes.select("doc_id", F.explode("buckets").alias("bucket"))
+def candidates(classes: DataFrame, percent: int) -> DataFrame:
+    """(a, b) pairs of a bucket's leaders and its members, once each, unless their sizes rule a link out."""
+    placed = classes.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     path = work_area(classes.sparkSession, "buckets")
     placed.join(shared, "bucket").write.mode("overwrite").parquet(path)
@@ -49,9 +49,10 @@ def candidates(classes: DataFrame) -> DataFrame:
     weight = crowded.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     first = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id"))
     leaders = (crowded.join(weight, "doc_id").withColumn("place", first).where(F.col("place") <= LEADERS)
-               .select("bucket", F.col("doc_id").alias("leader")))
+               .select("bucket", F.col("doc_id").alias("leader"), F.col("n_shingles").alias("size")))
     pair = F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")
-    return crowded.join(leaders, "bucket").where("leader != doc_id").select(*pair).distinct()
+    able = 100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles")
+    return crowded.join(leaders, "bucket").where(able & (F.col("leader") != F.col("doc_id"))).select(*pair).distinct()
 
 
 def with_sides(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
@@ -102,7 +103,7 @@ def duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     first.write.mode("overwrite").parquet(f"{path}/first")
     first = spark.read.parquet(f"{path}/first")
     classes = rows.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").where("n_shingles > 0")
-    candidates(classes).write.mode("overwrite").parquet(f"{path}/pairs")
+    candidates(classes, percent).write.mode("overwrite").parquet(f"{path}/pairs")
     near = likely(with_sides(spark.read.parquet(f"{path}/pairs"), rows.dropDuplicates(["doc_id"]), "registers"), percent)
     near.write.mode("overwrite").parquet(f"{path}/near")
     near = spark.read.parquet(f"{path}/near")
