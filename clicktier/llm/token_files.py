@@ -144,7 +144,7 @@ def open_segment(content: bytes) -> tuple[list, np.ndarray, Codes]:
 
 
 def write_tokens(docs: DataFrame, vocabulary: str, path: str) -> None:
-    """Write all documents' ids in ascending document order, null ids first, equal ids by text.
+    """Write all documents' ids in ascending document order, null ids first, equal ids by a hash of the text.
 
     Rows of the written table are segments in order (part, segment), each a token
     file of its own. A null text is an END_ID alone.
@@ -169,8 +169,10 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str) -> None:
         if doc_ids:
             yield row()
 
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id", "text")
-    ordered.sortWithinPartitions("doc_id", "text").mapInArrow(run, SEGMENT_SCHEMA).write.mode("overwrite").parquet(path)
+    # The hash spreads repeated or missing ids; the sample that sets the ranges holds no text.
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("place"))
+    ordered = keyed.repartitionByRange("doc_id", "place").sortWithinPartitions("doc_id", "place")
+    ordered.mapInArrow(run, SEGMENT_SCHEMA).write.mode("overwrite").parquet(path)
 
 
 def read_documents(segments: DataFrame) -> DataFrame:
