@@ -14,8 +14,9 @@ from clicktier.functions.logline import parse_int
 
 
 def url_host(url: Column | str = "url") -> Column:
+    """The host of a URL; null for one without a scheme."""
     u = F.col(url) if isinstance(url, str) else url
-    return F.try_parse_url(u, F.lit("HOST"))
+    return F.when(F.try_parse_url(u, F.lit("PROTOCOL")).isNotNull(), F.try_parse_url(u, F.lit("HOST")))
 
 
 def url_path(url: Column | str = "url") -> Column:

@@ -17,7 +17,6 @@ from clicktier.config import TierWindow
 from clicktier.functions.calendar import ntz
 
 # The largest number of rows of a new batch's keys that is broadcast to probe stored data.
-KEY_BROADCAST_LIMIT = 2_000_000
 
 
 def first_by_seq(rows: DataFrame, key: list[str], order: str = "seq") -> DataFrame:
@@ -39,30 +38,16 @@ def hot_range_admission(first_events: DataFrame, window: TierWindow) -> DataFram
     return first_events.select("ip", "time", "seq", in_window(window).alias("admitted"))
 
 
-def stored_keys_like(stored: DataFrame, new_keys: DataFrame, key: list[str],
-                     key_count: int | None = None) -> DataFrame:
-    """Stored keys that also occur among ``new_keys``.
+def stored_keys_like(stored: DataFrame, new_keys: DataFrame, key: list[str]) -> DataFrame:
+    """Stored keys that also occur among ``new_keys``; Spark broadcasts the new keys if they measure small."""
+    return stored.select(*key).join(new_keys.select(*key).distinct(), key, "left_semi")
 
-    The new side is a bounded batch: when its number of distinct keys (counted
-    here unless ``key_count`` gives it) is within the limit it is broadcast and
-    the stored side is only scanned, never shuffled; otherwise both sides are
-    shuffled on the key.
-    """
-    keys = new_keys.select(*key).distinct()
-    if (keys.count() if key_count is None else key_count) <= KEY_BROADCAST_LIMIT:
-        keys = F.broadcast(keys)
-    return stored.select(*key).join(keys, key, "left_semi")
 
-
-def absent_rows(new_rows: DataFrame, stored: DataFrame, key: list[str],
-                key_count: int | None = None) -> DataFrame:
+def absent_rows(new_rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``new_rows`` whose key the stored data does not hold."""
-    return new_rows.join(stored_keys_like(stored, new_rows, key, key_count), key, "left_anti")
+    return new_rows.join(stored_keys_like(stored, new_rows, key), key, "left_anti")
 
 
 def day_partition_filter(days: list[dt.date]):
-    """A predicate on (year, month, day) partition columns selecting ``days``."""
-    cond = F.lit(False)
-    for d in days:
-        cond = cond | ((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
-    return cond
+    """A predicate on (year, month, day) partition columns selecting any number of ``days``."""
+    return F.make_date("year", "month", "day").isin(list(days)) if days else F.lit(False)

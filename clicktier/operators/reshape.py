@@ -48,10 +48,10 @@ def shard_and_retime(lines: DataFrame, shards: int, start: dt.datetime, line_cou
     kept = lines.where(F.col("position") < F.lit(m * shards)) if m else lines.where(F.lit(False))
     shard = (F.col("position") / F.lit(max(m, 1))).cast("int")
     pos = F.col("position") - shard.cast("bigint") * F.lit(max(m, 1))
-    clock = F.timestamp_add("SECOND", F.floor(pos / F.lit(r)), ntz(start))
+    clock = F.timestamp_add("SECOND", F.floor(pos / F.lit(r)), ntz(start)).cast("string")
     parts = F.split("value", " ")
     rewritten = F.array_join(F.transform(parts, lambda x, i: F.when(i == 3, F.concat(
-        F.lit("["), F.date_format(clock, "yyyy-MM-dd"))).when(i == 4, F.concat(
-            F.date_format(clock, "HH:mm:ss"), F.lit("]"))).otherwise(x)), " ")
+        F.lit("["), F.substring(clock, 1, 10))).when(i == 4, F.concat(
+            F.substring(clock, 12, 8), F.lit("]"))).otherwise(x)), " ")
     value = F.when(F.size(parts) >= 5, rewritten).otherwise(F.col("value"))
     return kept.select(shard.alias("shard"), pos.alias("pos"), value.alias("value"))

@@ -37,8 +37,17 @@ def cold_part(cold: DataFrame, boundary: dt.date) -> DataFrame:
             .select(*EVENT_COLUMNS))
 
 
-def event_view(hot: DataFrame, cold: DataFrame, boundary: dt.date) -> DataFrame:
-    """All events: hot rows at or after ``boundary``, placed cold rows before it (a bag)."""
+def event_view(hot: DataFrame, cold: DataFrame, boundary: dt.date, start: dt.datetime | dt.date | None = None,
+               end: dt.datetime | dt.date | None = None) -> DataFrame:
+    """All events: hot rows at or after ``boundary``, placed cold rows before it (a bag).
+
+    A range ``start <= time < end`` is applied to each tier, so that only the
+    partitions that can hold it are opened.
+    """
+    hot, cold = time_range(hot, start, end), time_range(cold, start, end)
+    if start is not None:
+        first = start.date() if isinstance(start, dt.datetime) else start
+        cold = cold.where(partition_on_or_after(first))
     return hot_part(hot, boundary).unionByName(cold_part(cold, boundary))
 
 

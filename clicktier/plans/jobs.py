@@ -35,9 +35,10 @@ def _tables(spark: SparkSession, data_dir: str) -> InputTables:
     return InputTables(spark, data_dir)
 
 
-def _view(spark: SparkSession, data_dir: str, boundary: dt.date = VIEW_BOUNDARY) -> DataFrame:
+def _view(spark: SparkSession, data_dir: str, boundary: dt.date = VIEW_BOUNDARY,
+          start: dt.datetime | dt.date | None = None, end: dt.datetime | dt.date | None = None) -> DataFrame:
     t = _tables(spark, data_dir)
-    return views.event_view(t.hot_events(), t.cold_events(), boundary)
+    return views.event_view(t.hot_events(), t.cold_events(), boundary, start, end)
 
 
 def _warehouse(spark: SparkSession, data_dir: str, label: str, boundary: dt.date = VIEW_BOUNDARY,
@@ -48,6 +49,11 @@ def _warehouse(spark: SparkSession, data_dir: str, label: str, boundary: dt.date
                    profiles=t.profiles() if profiles else None)
 
 
+def _tag_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """A warehouse that receives tag snapshots only; events and profiles are read where they lie."""
+    return Warehouse.create(spark, work_area(spark, label), VIEW_BOUNDARY)
+
+
 # ---- reading and parsing the log ----------------------------------------
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,14 +211,14 @@ def event_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_to_date_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of the run date's year before the run date."""
-    return views.year_to_date(_view(spark, data_dir), RUN_DATE)
+    return _ytd(spark, data_dir)
 
 
 def time_range_events(spark: SparkSession, data_dir: str,
                       start: dt.datetime | None = dt.datetime(2024, 1, 15),
                       end: dt.datetime | None = dt.datetime(2024, 2, 15)) -> DataFrame:
     """Events in a half-open time range, reading only partitions that can hold them."""
-    return views.time_range(_view(spark, data_dir), start, end)
+    return _view(spark, data_dir, start=start, end=end)
 
 
 def enriched_events(spark: SparkSession, data_dir: str, view_name: str = "event_external_view") -> DataFrame:
@@ -225,22 +231,21 @@ def enriched_events(spark: SparkSession, data_dir: str, view_name: str = "event_
 # ---- tags -------------------------------------------------------------------
 
 def _ytd(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    return views.year_to_date(_view(spark, data_dir), run_date)
+    return _view(spark, data_dir, start=dt.date(run_date.year, 1, 1), end=run_date)
 
 
 def frequent_video_tag(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Visitors with at least 100 video events this year, stored as the run date's snapshot."""
-    wh = _warehouse(spark, data_dir, "tag-video", profiles=False)
-    ytd = views.year_to_date(wh.table("event_view"), run_date)
-    members = tags.frequent_video(ytd, run_date)
+    wh = _tag_warehouse(spark, "tag-video")
+    members = tags.frequent_video(_ytd(spark, data_dir, run_date), run_date)
     wh.replace_day("tag_frequent_video", run_date, members, ["ip"])
     return _tag_day(wh, "tag_frequent_video", run_date)
 
 
 def frequent_video_tag_unbounded(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The video tag over all cold rows of the year plus hot rows before the run date."""
-    wh = _warehouse(spark, data_dir, "tag-video-unbounded", profiles=False)
-    rows = views.unbounded_year_reads(wh.table("events_hot"), wh.table("events_cold"), run_date)
+    wh, t = _tag_warehouse(spark, "tag-video-unbounded"), _tables(spark, data_dir)
+    rows = views.unbounded_year_reads(t.hot_events(), t.cold_events(), run_date)
     members = tags.frequent_video(rows, run_date)
     wh.replace_day("tag_frequent_video", run_date, members, ["ip"])
     return _tag_day(wh, "tag_frequent_video", run_date)
@@ -248,8 +253,8 @@ def frequent_video_tag_unbounded(spark: SparkSession, data_dir: str, run_date: d
 
 def new_visitor_tag(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Visitors first seen in the seven days before the run date, stored as its snapshot."""
-    wh = _warehouse(spark, data_dir, "tag-new", hot=False, cold=False)
-    members = tags.new_visitors(wh.table("profiles"), run_date)
+    wh = _tag_warehouse(spark, "tag-new")
+    members = tags.new_visitors(_tables(spark, data_dir).profiles(), run_date)
     wh.replace_day("tag_new_visitors", run_date, members, ["ip"])
     return _tag_day(wh, "tag_new_visitors", run_date)
 
@@ -266,8 +271,9 @@ def _days(first: dt.date, last: dt.date) -> list[dt.date]:
 def frequent_video_backfill(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2024, 3, 1),
                             last: dt.date = RUN_DATE) -> DataFrame:
     """The video tag recomputed for every day of a range in one pass."""
-    wh = _warehouse(spark, data_dir, "tag-video-backfill", profiles=False)
-    members = tags.stamped(tags.frequent_video_over_range(wh.table("event_view"), first, last))
+    wh = _tag_warehouse(spark, "tag-video-backfill")
+    year = _view(spark, data_dir, start=dt.date(first.year, 1, 1), end=last)
+    members = tags.stamped(tags.frequent_video_over_range(year, first, last))
     wh.replace_days("tag_frequent_video", members.checkpoint(eager=True), _days(first, last), ["ip"])
     return _tag_range(wh, "tag_frequent_video", first, last)
 
@@ -275,8 +281,8 @@ def frequent_video_backfill(spark: SparkSession, data_dir: str, first: dt.date =
 def new_visitor_backfill(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2024, 2, 1),
                          last: dt.date = RUN_DATE) -> DataFrame:
     """The new-visitor tag recomputed for every day of a range in one pass."""
-    wh = _warehouse(spark, data_dir, "tag-new-backfill", hot=False, cold=False)
-    members = tags.stamped(tags.new_visitors_over_range(wh.table("profiles"), first, last))
+    wh = _tag_warehouse(spark, "tag-new-backfill")
+    members = tags.stamped(tags.new_visitors_over_range(_tables(spark, data_dir).profiles(), first, last))
     wh.replace_days("tag_new_visitors", members.checkpoint(eager=True), _days(first, last), ["ip"])
     return _tag_range(wh, "tag_new_visitors", first, last)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clicktier.config import add_months, as_date
 from clicktier.functions.calendar import (ntz, partition_before, partition_matches_time,
                                           partition_on_or_after, partition_values)
+from clicktier.operators.keys import day_partition_filter
 from clicktier.plans.warehouse import STORED_EVENT_COLUMNS, Warehouse
 from clicktier.schemas import EVENT_COLUMNS
 
@@ -25,19 +26,25 @@ class MoveNotVerified(RuntimeError):
     """Raised when hot events of the month are missing from the cold tier."""
 
 
-def month_rows(events: DataFrame, start: dt.date, end: dt.date, slack_days: int = 0) -> DataFrame:
-    """Rows with time in [start, end); partitions are pruned to the same days
-    (plus ``slack_days`` after ``end`` for rows stored in a later partition)."""
-    return (events.where((F.col("time") >= ntz(start)) & (F.col("time") < ntz(end)))
-            .where(partition_on_or_after(start)
-                   & partition_before(end + dt.timedelta(days=slack_days))))
+def month_rows(hot: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Hot rows with time in [start, end); they lie in the partitions of those days."""
+    return month_anywhere(hot, start, end).where(partition_on_or_after(start) & partition_before(end))
+
+
+def month_anywhere(cold: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Cold rows with time in [start, end), in whatever partition; file statistics skip the other months."""
+    return cold.where((F.col("time") >= ntz(start)) & (F.col("time") < ntz(end)))
 
 
 def missing_in_cold(wh: Warehouse, month_end: dt.date) -> DataFrame:
-    """Hot (ip, time) keys of the month before ``month_end`` that no cold row holds."""
+    """Hot (ip, time) keys of the month before ``month_end`` that no cold row in the partition of its day holds.
+
+    The event view reads cold rows only there, so a misplaced copy is not enough.
+    """
     start = add_months(month_end, -1)
     hot_keys = month_rows(wh.table("events_hot"), start, month_end).select("ip", "time")
-    cold_keys = month_rows(wh.table("events_cold"), start, month_end, slack_days=1).select("ip", "time")
+    cold_keys = (month_anywhere(wh.table("events_cold"), start, month_end).where(partition_matches_time())
+                 .select("ip", "time"))
     return hot_keys.join(cold_keys, ["ip", "time"], "left_anti").distinct()
 
 
@@ -49,8 +56,7 @@ def archive_month(wh: Warehouse, month_end: dt.date) -> DataFrame:
     """
     start = add_months(month_end, -1)
     hot = month_rows(wh.table("events_hot"), start, month_end).select(*EVENT_COLUMNS)
-    cold_keys = (month_rows(wh.table("events_cold"), start, month_end, slack_days=1)
-                 .select("ip", "time"))
+    cold_keys = month_anywhere(wh.table("events_cold"), start, month_end).select("ip", "time")
     new = (hot.join(cold_keys, ["ip", "time"], "left_anti")
            .select(*EVENT_COLUMNS, *partition_values("time"))
            .checkpoint(eager=True))
@@ -61,17 +67,19 @@ def archive_month(wh: Warehouse, month_end: dt.date) -> DataFrame:
 def verify_month(wh: Warehouse, month_end: dt.date) -> None:
     missing = missing_in_cold(wh, month_end).limit(1).count()
     if missing:
-        raise MoveNotVerified(f"hot events of the month before {month_end} are missing in cold")
+        raise MoveNotVerified(f"hot events of the month before {month_end} are missing in cold or stored "
+                              "under another day; repair_cold_tier mends the latter")
 
 
 def partition_stats(wh: Warehouse, month: dt.date) -> DataFrame:
-    """Compute row statistics for the cold partitions of one month and read them back."""
+    """Compute row statistics for the cold partitions of one month and read them back; no rows if it has none."""
     spark = wh.spark
     name = wh.name("events_cold")
-    spark.sql(f"ANALYZE TABLE {name} PARTITION (year={month.year}, month={month.month}, day) "
-              f"COMPUTE STATISTICS")
     parts = spark.sql(f"SHOW PARTITIONS {name} PARTITION (year={month.year}, month={month.month})").collect()
     rows = []
+    if parts:
+        spark.sql(f"ANALYZE TABLE {name} PARTITION (year={month.year}, month={month.month}, day) "
+                  f"COMPUTE STATISTICS")
     for (spec,) in parts:
         values = dict(p.split("=") for p in spec.split("/"))
         y, m, d = int(values["year"]), int(values["month"]), int(values["day"])
@@ -103,7 +111,7 @@ def roll_month(wh: Warehouse, new_boundary: dt.date | str) -> DataFrame:
     partition_stats(wh, start)
     wh.set_boundary(max(new_boundary, current))
     shift_hot_window(wh, max(new_boundary, wh.hot_window().start))
-    return month_rows(wh.table("events_cold"), start, new_boundary).select(*STORED_EVENT_COLUMNS)
+    return month_anywhere(wh.table("events_cold"), start, new_boundary).select(*STORED_EVENT_COLUMNS)
 
 
 def roll_month_catch_up(wh: Warehouse, target: dt.date | str) -> DataFrame:
@@ -127,7 +135,7 @@ def roll_month_catch_up(wh: Warehouse, target: dt.date | str) -> DataFrame:
         partition_stats(wh, start)
         wh.set_boundary(nxt)
         shift_hot_window(wh, nxt)
-        cold_rows = month_rows(wh.table("events_cold"), start, nxt).count()
+        cold_rows = month_anywhere(wh.table("events_cold"), start, nxt).count()
         report.append((start, hot_rows, copied, cold_rows))
         boundary = nxt
     return wh.spark.createDataFrame(
@@ -154,11 +162,7 @@ def repair_cold_tier(wh: Warehouse) -> DataFrame:
     days = sorted({dt.date(r[0], r[1], r[2]) for r in affected})
     if not days:
         return cold.select(*STORED_EVENT_COLUMNS).limit(0)
-    in_affected = F.lit(False)
-    for d in days:
-        in_affected = in_affected | ((F.col("year") == d.year) & (F.col("month") == d.month)
-                                     & (F.col("day") == d.day))
-    candidates = cold.where(in_affected)
+    candidates = cold.where(day_partition_filter(days))
     others = [c for c in EVENT_COLUMNS if c not in ("ip", "time")]
     best = F.max(F.struct(partition_matches_time().cast("int").alias("placed"), *others))
     repaired = (candidates.groupBy("ip", "time").agg(best.alias("b"))

@@ -169,7 +169,8 @@ class Warehouse:
         return self._read_state("boundary")
 
     def hot_window(self) -> TierWindow:
-        return TierWindow(self._read_state("hot_start"), HOT_WINDOW_MONTHS)
+        """The admission window as stored now; another process may have moved it."""
+        return TierWindow(self._load_state("hot_start"), HOT_WINDOW_MONTHS)
 
     def set_boundary(self, boundary: dt.date) -> None:
         """Store the boundary month and redefine the views at it (storing it again is harmless)."""

@@ -25,19 +25,6 @@ def _stream_path(path: str) -> str:
     return path
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before parsing.
-
-    Parsing is CPU-bound; an input with fewer splits than the cluster's default
-    parallelism (one small file, one micro-batch) is redistributed round-robin.
-    Large inputs already have more splits and are left as they are.
-    """
-    parallelism = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < parallelism:
-        return lines.repartition(parallelism)
-    return lines
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of Parquet log records."""
     return spark.read.schema(schemas.LOG_LINE).parquet(path).select(*LINE_COLUMNS)

@@ -19,7 +19,6 @@ from clicktier.config import DEFAULT_RULES, SiteRules
 from clicktier.operators.diagnostics import diagnostics_of
 from clicktier.operators.keys import first_by_seq
 from clicktier.operators.parse import checked_lines, valid_of
-from clicktier.sources.lines import spread
 from clicktier.operators.regions import RegionDirectory
 from clicktier.plans.ingest import first_seen_days, insert_events_if_absent, insert_profiles_if_absent
 from clicktier.plans.warehouse import Warehouse
@@ -38,7 +37,7 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is parsed once; the checked records feed profiles, events and diagnostics.
-        checked = checked_lines(spread(batch), self.rules).persist()
+        checked = checked_lines(batch, self.rules).persist()
         try:
             valid = valid_of(checked)
             self.write_profiles(valid)

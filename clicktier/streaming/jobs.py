@@ -25,12 +25,11 @@ from clicktier.streaming.sinks import (DailyCountSink, EnrichSink, ExpiringProfi
                                        FrequentVideoSink, profiles_with_expiry)
 
 VIEW_BOUNDARY = dt.date(2024, 2, 1)
-STREAM_TIMEOUT_SECONDS = 1800
 
 
-def run_to_end(query: StreamingQuery, timeout: int = STREAM_TIMEOUT_SECONDS) -> None:
-    """Wait for an available-now query; stop it and fail if it does not finish in time."""
-    finished = query.awaitTermination(timeout)
+def run_to_end(query: StreamingQuery, timeout: int | None = None) -> None:
+    """Wait until an available-now query ends; with a timeout, stop it and fail if it takes longer."""
+    finished = query.awaitTermination(timeout) if timeout else query.awaitTermination() or True
     if not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish within {timeout} s")

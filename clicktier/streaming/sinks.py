@@ -66,11 +66,8 @@ class EventStoreSink:
                                       day_of="time")
         self.rules = rules
 
-    def select(self, events: DataFrame) -> DataFrame:
-        return events
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.events.add(self.select(_batch_events(batch, self.rules)), batch_id)
+        new = self.events.add(_batch_events(batch, self.rules), batch_id)
         self.derive(new, batch_id)
 
     def derive(self, new: DataFrame, batch_id: int) -> None:
@@ -127,12 +124,13 @@ class FrequentVideoSink(EventStoreSink):
         self.increments = KeyedBatchStore(spark, f"{self.path}/increments", ["ip"], IP_COUNT)
         self.alerts = KeyedBatchStore(spark, f"{self.path}/alerts", ["ip"], ALERT)
 
-    def select(self, events: DataFrame) -> DataFrame:
+    def _videos(self, events: DataFrame) -> DataFrame:
         t = F.col("time")
         return events.where((F.col("cms_type") == VIDEO_TYPE) & (t >= ntz(dt.date(self.year, 1, 1)))
                             & (t < ntz(dt.date(self.year + 1, 1, 1))))
 
     def derive(self, new: DataFrame, batch_id: int) -> None:
+        new = self._videos(new)
         added = new.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
         earlier = self.increments.read().where(F.col("batch_id") < batch_id)
         before = (earlier.join(stored_keys_like(earlier, added, ["ip"]), "ip", "left_semi")

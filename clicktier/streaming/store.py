@@ -53,7 +53,7 @@ class KeyedBatchStore:
             earlier = earlier.where(F.col("day").isin(days) if days else F.lit(False))
         else:
             stats = {"n": rows.count()}
-        new = absent_rows(rows, earlier, self.key, key_count=stats["n"]).checkpoint(eager=True)
+        new = absent_rows(rows, earlier, self.key).checkpoint(eager=True)
         self.put(new, batch_id)
         return new
 

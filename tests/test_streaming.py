@@ -98,3 +98,18 @@ def test_expiring_state_emits_again_after_ttl(spark, sample_dir):
         distinct = emitted.select("ip").distinct().count()
         assert distinct == valid_events(lines).select("ip").distinct().count()
         assert (emitted.count() > distinct) == expect_repeats
+
+
+def test_first_event_of_a_second_decides_across_batches(spark, sample_dir):
+    """Made-up lines: a code page, then a video, from one address in one second."""
+    line = '1.2.3.4 - - [2024-03-01 10:00:00] "GET / HTTP/1.1" 200 5 "-" "http://www.example.com/{}/1" - "x" "-" u 200 1 1'
+    schema = InputTables(spark, sample_dir).log_lines().schema
+    results = []
+    for batches in ([[(1, "code"), (2, "video")]], [[(1, "code")], [(2, "video")]]):
+        sink = FrequentVideoSink(spark, work_area(spark, "one-second"), 2024, threshold=1)
+        for number, batch in enumerate(batches):
+            data = [tuple({"seq": seq, "value": line.format(kind)}.get(f.name) if f.name in ("seq", "value") else None
+                          for f in schema) for seq, kind in batch]
+            sink(spark.createDataFrame(data, schema), number)
+        results.append(sink.result().count())
+    assert results == [0, 0]
