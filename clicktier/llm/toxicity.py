@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktier.llm.ngrams import labelled_sample
 from clicktier.llm.texts import fold_of, keep_rows, score_rows, text_blocks
+from clicktier.session import work_area
 
 # Letters of other scripts, digits and signs that stand for a Latin letter.
 LOOKALIKES = dict(zip("авекмнорстухіјѕԁɡαβεικνορτυχ0134578@", "abekmhopctyxijsdgabeikvoptuxoieastba"))
@@ -107,7 +108,9 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     classes = [labelled_sample(labels, F.col("toxic") == value, rows).withColumn("toxic", F.lit(value)) for value in (0, 1)]
     chosen = F.broadcast(classes[0].unionByName(classes[1]).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
-    places = word_contexts(labelled)
+    path = work_area(docs.sparkSession, "word-places")
+    word_contexts(labelled).write.mode("overwrite").parquet(path)
+    places = docs.sparkSession.read.parquet(path)
     sizes = places.groupBy("toxic").count().toPandas().set_index("toxic")["count"]
     clean_size, toxic_size = int(sizes.get(0, 0)), int(sizes.get(1, 0))
     if not toxic_size:
