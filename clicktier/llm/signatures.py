@@ -14,6 +14,7 @@ SHINGLE = 5
 BANDS, BAND_ROWS = 40, 6
 REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
+DRAWS = 24
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -56,9 +57,27 @@ def registers(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.where(used, code & np.uint64(0xFFFF), 0).astype(np.uint16).reshape(len(counts), REGISTERS)
 
 
+def filled(codes: np.ndarray) -> np.ndarray:
+    """Registers whose empty buckets borrow the value of a used one, so each is equal as often as the sets are similar.
+
+    Without this, short texts that share a single passage would agree on whole
+    bands that hold nothing else. The places to borrow from depend on the bucket
+    and the try alone; after DRAWS tries the row's smallest value is taken.
+    """
+    out = codes.copy()
+    texts, places = np.nonzero((codes == 0) & codes.any(axis=1)[:, None])
+    for draw in range(DRAWS):
+        source = mixed(places.astype(np.uint64) * np.uint64(DRAWS) + np.uint64(draw + 1)) % np.uint64(REGISTERS)
+        value = codes[texts, source.astype(np.int64)]
+        out[texts, places] = value
+        texts, places = texts[value == 0], places[value == 0]
+    out[texts, places] = np.where(codes == 0, np.uint16(0xFFFF), codes).min(axis=1)[texts]
+    return out
+
+
 def band_keys(codes: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band of registers (texts x BANDS); 0 marks a band without any shingle."""
-    bands = codes.reshape(len(codes), BANDS, BAND_ROWS).astype(np.uint64)
+    """One 64-bit key per band of registers (texts x BANDS); 0 marks a text without any shingle."""
+    bands = filled(codes).reshape(len(codes), BANDS, BAND_ROWS).astype(np.uint64)
     keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(codes), axis=0)
     for k in range(BAND_ROWS):
         keys = mixed(keys * np.uint64(31) + bands[:, :, k] + np.uint64(1))
