@@ -23,6 +23,8 @@ from clicktier.session import work_area
 MIN_PERCENT = 85
 LEADERS = 4
 ERRORS = 5.0
+# One bit per id hash, in rows of the size that Spark's bitmap functions build.
+FILTER_BITS, PART_BITS = 1 << 26, 1 << 15
 
 
 def signed(docs: DataFrame) -> DataFrame:
@@ -55,6 +57,20 @@ def candidates(classes: DataFrame, percent: int) -> DataFrame:
     return crowded.join(leaders, "bucket").where(able & (F.col("leader") != F.col("doc_id"))).select(*pair).distinct()
 
 
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row of each document in ``ids``.
+
+    A bitmap of the ids' hashes, 8 MB whatever their number, drops most other
+    documents before texts are shuffled to the ids.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    part, bit = F.floor(slot / PART_BITS), slot % PART_BITS
+    bits = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    able = docs.withColumn("part", part).join(F.broadcast(bits), "part").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return able.drop("part", "bits").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def with_sides(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Pairs with ``column`` of both documents, as left and right."""
     left, right = (rows.select(F.col("doc_id").alias(key), F.col(column).alias(name)) for key, name in (("a", "left"), ("b", "right")))
@@ -108,8 +124,7 @@ def duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     near.write.mode("overwrite").parquet(f"{path}/near")
     near = spark.read.parquet(f"{path}/near")
     named = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    groups = connected_components(confirmed(with_sides(near, texts, "text"), percent))
+    groups = connected_components(confirmed(with_sides(near, rows_of(docs, named), "text"), percent))
     moved = first.join(groups, F.col("first") == F.col("node"), "left").where("copies > 1 OR component IS NOT NULL").select(
         "set_a", "set_b", F.coalesce("component", "first").alias("group"))
     return rows.join(moved, ["set_a", "set_b"], "left").select(
