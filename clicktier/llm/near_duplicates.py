@@ -57,6 +57,11 @@ def candidates(classes: DataFrame, percent: int) -> DataFrame:
     return crowded.join(leaders, "bucket").where(able & (F.col("leader") != F.col("doc_id"))).select(*pair).distinct()
 
 
+def paired(pairs: DataFrame) -> DataFrame:
+    """Ids of the documents in ``pairs``, once each."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+
 def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """One row of each document in ``ids``.
 
@@ -120,11 +125,11 @@ def duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     first = spark.read.parquet(f"{path}/first")
     classes = rows.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").where("n_shingles > 0")
     candidates(classes, percent).write.mode("overwrite").parquet(f"{path}/pairs")
-    near = likely(with_sides(spark.read.parquet(f"{path}/pairs"), rows.dropDuplicates(["doc_id"]), "registers"), percent)
+    pairs = spark.read.parquet(f"{path}/pairs")
+    near = likely(with_sides(pairs, rows_of(rows.select("doc_id", "registers"), paired(pairs)), "registers"), percent)
     near.write.mode("overwrite").parquet(f"{path}/near")
     near = spark.read.parquet(f"{path}/near")
-    named = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    groups = connected_components(confirmed(with_sides(near, rows_of(docs, named), "text"), percent))
+    groups = connected_components(confirmed(with_sides(near, rows_of(docs, paired(near)), "text"), percent))
     moved = first.join(groups, F.col("first") == F.col("node"), "left").where("copies > 1 OR component IS NOT NULL").select(
         "set_a", "set_b", F.coalesce("component", "first").alias("group"))
     return rows.join(moved, ["set_a", "set_b"], "left").select(

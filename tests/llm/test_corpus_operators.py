@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clicktier.llm import (language_id, language_model, mixing, near_duplicates, pieces, quality_rules, token_files,
+from clicktier.llm import (language_id, language_model, mixing, near_duplicates, pieces, quality_rules, signatures, token_files,
                            toxicity, vector_search)
 from clicktier.llm.cuts import running_cut
 from clicktier.llm.ngrams import NgramRatio
@@ -118,6 +118,21 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert kept.columns == docs.columns and kept.count() == sum(group[i] == i for i in group)
 
 
+def test_bitmap_keeps_exactly_the_named_documents(spark, docs, rows):
+    named = [i for i, *_ in rows if i % 3 == 0]
+    got = near_duplicates.rows_of(docs.union(docs), spark.createDataFrame([(i,) for i in [*named, 10**12]], "doc_id long"))
+    assert got.columns == docs.columns and sorted(r.doc_id for r in got.collect()) == named
+
+
+def test_filled_registers_agree_as_often_as_texts_are_similar():
+    rng = random.Random(2)
+    shared = [f"w{k}" for k in range(40)]
+    texts = [" ".join([*shared, *(f"{n}-{rng.random()}" for _ in range(40))]).encode() for n in range(40)]
+    codes = signatures.filled(signatures.registers(*signatures.shingles(texts)))
+    same = np.mean([(codes[a] == codes[b]).mean() for a in range(40) for b in range(a)])
+    assert (codes > 0).all() and same == pytest.approx(36 / (36 + 2 * 40), abs=0.06)
+
+
 def test_quality_measures_equal_brute_force(rows):
     texts = [(t or "").encode() for _, t, *_ in rows] + [b"a b c a b c d", b"x #1 $\nx #1 $\n\n\n"]
     got = np.stack(quality_rules.judge(texts, NgramRatio(np.zeros(1 << 16)))[:5], axis=1)
