@@ -102,6 +102,7 @@ def daily_traffic_forecast(events: DataFrame, last_day: dt.date, horizon: int =
 
     Seasonal-naive with a level: for each day of the week, the mean count of that
     weekday over the last ``history_days`` days (missing days count as zero).
+    Events without a type are forecast as a type of their own, null.
     """
     first = last_day - dt.timedelta(days=history_days - 1)
     daily = daily_type_counts(events.where((F.col("time") >= ntz(first))
@@ -109,14 +110,16 @@ def daily_traffic_forecast(events: DataFrame, last_day: dt.date, horizon: int =
     types = daily.select("cms_type").distinct()
     calendar = types.select("cms_type", F.explode(F.sequence(date_lit(first), date_lit(last_day)))
                             .alias("day"))
-    filled = (calendar.join(daily, ["day", "cms_type"], "left")
+    seen = daily.select(F.col("day").alias("seen_day"), F.col("cms_type").alias("seen_type"), "events")
+    filled = (calendar.join(seen, (F.col("day") == F.col("seen_day"))
+                            & F.col("cms_type").eqNullSafe(F.col("seen_type")), "left")
               .select("day", "cms_type", F.coalesce("events", F.lit(0)).alias("events")))
     by_weekday = filled.groupBy("cms_type", F.dayofweek("day").alias("dow")).agg(
         F.avg("events").alias("forecast"))
     future = types.select("cms_type", F.explode(F.sequence(date_lit(last_day + dt.timedelta(days=1)),
                                                            date_lit(last_day + dt.timedelta(days=horizon))))
                           .alias("day"))
-    return (future.join(by_weekday, (future["cms_type"] == by_weekday["cms_type"])
+    return (future.join(by_weekday, future["cms_type"].eqNullSafe(by_weekday["cms_type"])
                         & (F.dayofweek(future["day"]) == by_weekday["dow"]))
             .select(future["day"], future["cms_type"], F.col("forecast").alias("forecast_events")))
 

@@ -48,6 +48,12 @@ def test_forecast_equals_weekday_means(spark, small_dir):
             assert abs(got[(day, t)] - expected) < 1e-9
 
 
+def test_forecast_includes_events_without_a_type(spark):
+    events = spark.sql("SELECT timestamp_ntz'2024-03-07 10:00:00' AS time, CAST(NULL AS STRING) AS cms_type")
+    got = behaviour.daily_traffic_forecast(events, dt.date(2024, 3, 7), history_days=7).collect()
+    assert {r.day.day: r.forecast_events for r in got if r.cms_type is None} == {d: float(d == 14) for d in range(8, 15)}
+
+
 def test_forecast_beats_flat_zero_on_held_out_week(spark, small_dir):
     view = jobs.event_view(spark, small_dir)
     last = dt.date(2024, 3, 7)
