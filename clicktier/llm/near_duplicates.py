@@ -3,9 +3,9 @@
 Documents with equal shingle sets form a class, of which the smallest id is
 compared. Classes that share a band of registers share a bucket. In each bucket
 the members that sit in the most and largest buckets lead it: of many edited
-copies of one text, those closest to it. Members are compared with the leaders
-only, so a group of any size costs work in proportion to it, and links between
-edited copies meet in the copies they share.
+copies of one text, those closest to it. Members are first compared with the
+leaders, which joins most of a group by work in proportion to its size. Members
+of a bucket that are still apart are then all compared with each other.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from clicktier.llm.components import connected_components
 from clicktier.llm.signatures import REGISTERS, band_keys, estimate, registers, set_keys, shingles
-from clicktier.llm.texts import score_rows
+from clicktier.llm.texts import score_rows, text_blocks
 from clicktier.session import work_area
 
 MIN_PERCENT = 85
 LEADERS = 4
 ERRORS = 5.0
+# Shingles compared in one piece of a crowd, and what a document counts besides its own.
+PIECE, EACH = 1 << 16, 256
 # One bit per id hash, in rows of the size that Spark's bitmap functions build.
 FILTER_BITS, PART_BITS = 1 << 26, 1 << 15
 
@@ -41,20 +43,82 @@ def signed(docs: DataFrame) -> DataFrame:
     return score_rows(docs, ["doc_id"], "n_shingles long, set_a long, set_b long, registers binary, buckets array<bigint>", run)
 
 
-def candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """(a, b) pairs of a bucket's leaders and its members, once each, unless their sizes rule a link out."""
-    placed = classes.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+def candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(a, b) pairs of a bucket's leaders and its members, once each, unless their sizes rule a link out; and crowds.
+
+    A crowd (lead, doc_id, n_shingles) holds the members of all buckets with the
+    same first leader that have pairs without a leader.
+    """
+    spark, path = classes.sparkSession, work_area(classes.sparkSession, "buckets")
+    # Of all other sets, one with a single shingle more is the most similar.
+    large = 100 * F.col("n_shingles") >= percent * (F.col("n_shingles") + 1)
+    placed = classes.where(large).select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    path = work_area(classes.sparkSession, "buckets")
-    placed.join(shared, "bucket").write.mode("overwrite").parquet(path)
-    crowded = classes.sparkSession.read.parquet(path)
+    placed.join(shared, "bucket").write.mode("overwrite").parquet(f"{path}/members")
+    crowded = spark.read.parquet(f"{path}/members")
     weight = crowded.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     first = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id"))
-    leaders = (crowded.join(weight, "doc_id").withColumn("place", first).where(F.col("place") <= LEADERS)
-               .select("bucket", F.col("doc_id").alias("leader"), F.col("n_shingles").alias("size")))
+    crowded.join(weight, "doc_id").withColumn("place", first).where(F.col("place") <= LEADERS).select(
+        "bucket", "place", F.col("doc_id").alias("leader"), F.col("n_shingles").alias("size")).write.parquet(f"{path}/leaders")
+    leaders = spark.read.parquet(f"{path}/leaders")
     pair = F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")
     able = 100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles")
-    return crowded.join(leaders, "bucket").where(able & (F.col("leader") != F.col("doc_id"))).select(*pair).distinct()
+    pairs = crowded.join(leaders, "bucket").where(able & (F.col("leader") != F.col("doc_id"))).select(*pair).distinct()
+    crowds = crowded.where(F.col("members") > LEADERS + 1).join(leaders.where("place = 1"), "bucket")
+    return pairs, crowds.select(F.col("leader").alias("lead"), "doc_id", "n_shingles").distinct()
+
+
+def pieces_of(crowds: DataFrame) -> DataFrame:
+    """Crowds of several components, cut into pieces (lead, p, q) of bounded size.
+
+    Every document outside a crowd's largest component is ``outer`` in some piece
+    with each document of the crowd, so all pairs of two components meet.
+    """
+    cost = F.sum(F.col("n_shingles") + EACH).alias("cost")
+    largest = F.max(F.struct("cost", "component"))
+    cuts = crowds.groupBy("lead", "component").agg(cost).groupBy("lead").agg(
+        largest["component"].alias("main"), F.ceil(F.sum("cost") / PIECE).alias("all_parts"),
+        F.ceil((F.sum("cost") - F.max("cost")) / PIECE).alias("outer_parts")).where("outer_parts > 0")
+    p, q = F.pmod(F.xxhash64("doc_id"), "outer_parts"), F.pmod(F.xxhash64("doc_id", F.lit(1)), "all_parts")
+    place = lambda p, q, outer: F.struct(p.alias("p"), q.alias("q"), F.lit(outer).alias("outer"))
+    inner = F.transform(F.sequence(F.lit(0).cast("long"), F.col("outer_parts") - 1), lambda k: place(k, q, False))
+    outer = F.transform(F.sequence(F.lit(0).cast("long"), F.col("all_parts") - 1), lambda k: place(p, k, True))
+    places = F.when(F.col("component") == F.col("main"), inner).otherwise(F.concat(inner, outer))
+    return crowds.join(cuts, "lead").select("lead", "doc_id", "component", F.explode(places).alias("at")).select(
+        "lead", "at.*", "doc_id", "component")
+
+
+def linked(outer: np.ndarray, names: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join the components of a piece wherever an outer set and another one share ``percent`` of their union."""
+    values, ids = np.unique(hashes, return_inverse=True)
+    ends, names, links = np.cumsum(sizes), names.copy(), []
+    others = np.flatnonzero(~outer)
+    held, size = ids[np.repeat(~outer, sizes)], sizes[others]
+    starts, marked = np.cumsum(size) - size, np.zeros(len(values), bool)
+    for x in np.flatnonzero(outer):
+        able = (names[others] != names[x]) & (100 * np.minimum(size, sizes[x]) >= percent * np.maximum(size, sizes[x]))
+        if not able.any():
+            continue
+        own = ids[ends[x] - sizes[x]:ends[x]]
+        marked[own] = True
+        both = np.add.reduceat(marked[held], starts, dtype=np.int64)
+        marked[own] = False
+        for name in np.unique(names[others[able & (100 * both >= percent * (size + sizes[x] - both))]]):
+            links.append((int(names[x]), int(name)))
+            names[names == name] = names[x]
+    return links
+
+
+def late_links(pieces: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components that hold similar texts, from all pairs in each piece."""
+    def run(table):
+        parts = [shingles(texts) for _, texts in text_blocks(table.to_batches())]
+        hashes, sizes = (np.concatenate(x) for x in zip(*parts))
+        links = linked(table["outer"].to_numpy(), table["component"].to_numpy(), hashes, sizes, percent)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    texts = rows_of(docs, pieces.select("doc_id").distinct())
+    return pieces.join(texts, "doc_id").groupBy("lead", "p", "q").applyInArrow(run, "a long, b long").distinct()
 
 
 def paired(pairs: DataFrame) -> DataFrame:
@@ -124,14 +188,20 @@ def duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     first.write.mode("overwrite").parquet(f"{path}/first")
     first = spark.read.parquet(f"{path}/first")
     classes = rows.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").where("n_shingles > 0")
-    candidates(classes, percent).write.mode("overwrite").parquet(f"{path}/pairs")
+    compared, crowds = candidates(classes, percent)
+    compared.write.mode("overwrite").parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     near = likely(with_sides(pairs, rows_of(rows.select("doc_id", "registers"), paired(pairs)), "registers"), percent)
     near.write.mode("overwrite").parquet(f"{path}/near")
     near = spark.read.parquet(f"{path}/near")
     groups = connected_components(confirmed(with_sides(near, rows_of(docs, paired(near)), "text"), percent))
-    moved = first.join(groups, F.col("first") == F.col("node"), "left").where("copies > 1 OR component IS NOT NULL").select(
-        "set_a", "set_b", F.coalesce("component", "first").alias("group"))
+    crowds = crowds.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
+    pieces_of(crowds.drop("node")).write.mode("overwrite").parquet(f"{path}/pieces")
+    late = connected_components(late_links(spark.read.parquet(f"{path}/pieces"), docs, percent))
+    named = first.join(groups, F.col("first") == F.col("node"), "left").select(
+        "set_a", "set_b", "copies", "first", F.coalesce("component", "first").alias("name"), F.col("component").alias("early"))
+    moved = named.join(late, F.col("name") == F.col("node"), "left").where(
+        "copies > 1 OR early IS NOT NULL OR component IS NOT NULL").select("set_a", "set_b", F.coalesce("component", "name").alias("group"))
     return rows.join(moved, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -118,6 +118,33 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert kept.columns == docs.columns and kept.count() == sum(group[i] == i for i in group)
 
 
+def test_outer_members_of_a_large_group_are_linked(spark, monkeypatch):
+    """Made-up copies: the outer pair is similar to each other, but to none of the many closer copies."""
+    base = [f"w{k}" for k in range(400)]
+
+    def edited(*places):
+        return " ".join(f"{w}-new" if k in places else w for k, w in enumerate(base))
+
+    far = range(10, 130, 10)
+    texts = [edited(200 + 7 * n) for n in range(12)] + [edited(*far, 300 + 9 * n) for n in range(8)]
+    texts += [edited(*range(140, 400, 20), 5 + n) for n in range(2)]
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(396)} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    assert len(set(group)) == 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # All in one bucket, and pieces of a few documents.
+    signed = near_duplicates.signed
+    monkeypatch.setattr(near_duplicates, "signed", lambda d: signed(d).withColumn("buckets", F.array(F.lit(1).cast("long"))))
+    monkeypatch.setattr(near_duplicates, "PIECE", 3000)
+    got = near_duplicates.duplicate_groups(docs).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 def test_bitmap_keeps_exactly_the_named_documents(spark, docs, rows):
     named = [i for i, *_ in rows if i % 3 == 0]
     got = near_duplicates.rows_of(docs.union(docs), spark.createDataFrame([(i,) for i in [*named, 10**12]], "doc_id long"))
