@@ -14,8 +14,11 @@ SHINGLE = 5
 BANDS, BAND_ROWS = 40, 6
 REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
-DRAWS = 24
+FEW = 24
 EMPTY = np.uint64(2**64 - 1)
+# The order in which each register looks at all registers, and the turn of a register (first) in the order of another.
+ORDER = np.argsort(mixed(np.arange(1, REGISTERS**2 + 1, dtype=np.uint64)).reshape(REGISTERS, REGISTERS), axis=1)
+TURNS = np.argsort(ORDER, axis=1).T.astype(np.int16)
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,17 +64,30 @@ def filled(codes: np.ndarray) -> np.ndarray:
     """Registers whose empty buckets borrow the value of a used one, so each is equal as often as the sets are similar.
 
     Without this, short texts that share a single passage would agree on whole
-    bands that hold nothing else. The places to borrow from depend on the bucket
-    and the try alone; after DRAWS tries the row's smallest value is taken.
+    bands that hold nothing else. Every bucket has its own order of the others
+    (ORDER) and borrows from the first used one, so buckets fall back independently
+    however few are used.
     """
     out = codes.copy()
-    texts, places = np.nonzero((codes == 0) & codes.any(axis=1)[:, None])
-    for draw in range(DRAWS):
-        source = mixed(places.astype(np.uint64) * np.uint64(DRAWS) + np.uint64(draw + 1)) % np.uint64(REGISTERS)
-        value = codes[texts, source.astype(np.int64)]
+    used = codes != 0
+    few = used.sum(axis=1) <= FEW
+    texts, places = np.nonzero(~used & ~few[:, None])
+    for draw in range(REGISTERS):
+        if not len(texts):
+            break
+        value = codes[texts, ORDER[places, draw]]
         out[texts, places] = value
         texts, places = texts[value == 0], places[value == 0]
-    out[texts, places] = np.where(codes == 0, np.uint16(0xFFFF), codes).min(axis=1)[texts]
+    # With few used registers, it is quicker to go through those.
+    texts, sources = np.nonzero(used & few[:, None])
+    nth = np.arange(len(texts)) - np.searchsorted(texts, texts)
+    best = np.full(codes.shape, REGISTERS, np.int16)
+    for k in range(FEW):
+        at = texts[nth == k]
+        best[at] = np.minimum(best[at], TURNS[sources[nth == k]])
+    rows = np.flatnonzero(few & used.any(axis=1))
+    borrowed = codes[rows[:, None], ORDER[np.arange(REGISTERS), best[rows]]]
+    out[rows] = np.where(used[rows], codes[rows], borrowed)
     return out
 
 

@@ -160,6 +160,23 @@ def test_filled_registers_agree_as_often_as_texts_are_similar():
     assert (codes > 0).all() and same == pytest.approx(36 / (36 + 2 * 40), abs=0.06)
 
 
+def test_short_texts_share_a_band_with_the_same_text_and_a_word_more():
+    rng = random.Random(3)
+    for size in range(10, 16):
+        texts = [" ".join(f"w{rng.random()}" for _ in range(size)) for _ in range(500)]
+        one, more = (signatures.band_keys(signatures.registers(*signatures.shingles([f"{t}{end}".encode() for t in texts])))
+                     for end in ("", " more"))
+        assert (one == more).any(axis=1).all()
+
+
+def test_registers_borrow_from_the_first_used_one():
+    codes = np.zeros((60, signatures.REGISTERS), np.uint16)
+    for used, row in enumerate(codes):
+        row[np.random.default_rng(used).permutation(len(row))[:used]] = np.arange(1, used + 1)
+    for row, got in zip(codes, signatures.filled(codes)):
+        assert got.tolist() == [value or next((row[k] for k in order if row[k]), 0) for value, order in zip(row, signatures.ORDER)]
+
+
 def test_quality_measures_equal_brute_force(rows):
     texts = [(t or "").encode() for _, t, *_ in rows] + [b"a b c a b c d", b"x #1 $\nx #1 $\n\n\n"]
     got = np.stack(quality_rules.judge(texts, NgramRatio(np.zeros(1 << 16)))[:5], axis=1)
