@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from clicktier.llm import (language_id, language_model, mixing, near_duplicates, pieces, quality_rules, signatures, token_files,
                            toxicity, vector_search)
 from clicktier.llm.cuts import running_cut
@@ -145,6 +146,15 @@ def test_outer_members_of_a_large_group_are_linked(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
 
 
+def test_corpus_drops_copies_from_80_percent(spark):
+    text = [f"w{k}" for k in range(104)]
+    copies = {0: text, 1: ["new" if k in (20, 60) else w for k, w in enumerate(text)],
+              2: ["new" if k in (20, 50, 80) else w for k, w in enumerate(text)]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in copies.items()], "doc_id long, text string")
+    # The first copy shares 90 of 110 shingles with the text, the second shares 85 of 115 with either.
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0, 2]
+
+
 def test_bitmap_keeps_exactly_the_named_documents(spark, docs, rows):
     named = [i for i, *_ in rows if i % 3 == 0]
     got = near_duplicates.rows_of(docs.union(docs), spark.createDataFrame([(i,) for i in [*named, 10**12]], "doc_id long"))
