@@ -21,6 +21,7 @@ from clicktier.llm.texts import score_rows, text_blocks
 from clicktier.session import work_area
 
 MIN_PERCENT = 85
+ROW = "document_row"
 LEADERS = 4
 ERRORS = 5.0
 # Shingles compared in one piece of a crowd, and what a document counts besides its own.
@@ -29,8 +30,15 @@ PIECE, EACH = 1 << 16, 256
 FILTER_BITS, PART_BITS = 1 << 26, 1 << 15
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that every later read finds the same numbers."""
+    path = work_area(docs.sparkSession, "numbered-documents")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def signed(docs: DataFrame) -> DataFrame:
-    """Shingle count, set keys, registers and buckets of every document."""
+    """Shingle count, set keys, registers and buckets of every numbered row."""
     def run(texts):
         hashes, counts = shingles(texts)
         codes = registers(hashes, counts)
@@ -40,7 +48,7 @@ def signed(docs: DataFrame) -> DataFrame:
                                            pa.array(keys[used].view(np.int64)))
         return [counts.astype(np.int64), *set_keys(hashes, counts), [c.tobytes() for c in codes], buckets]
 
-    return score_rows(docs, ["doc_id"], "n_shingles long, set_a long, set_b long, registers binary, buckets array<bigint>", run)
+    return score_rows(docs, [ROW, "doc_id"], "n_shingles long, set_a long, set_b long, registers binary, buckets array<bigint>", run)
 
 
 def candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -172,45 +180,62 @@ def confirmed(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
-def duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """One row per document: shingles in its set, its group's smallest id, and whether it is that document.
+def row_groups(docs: DataFrame, percent: int) -> DataFrame:
+    """Shingles in its set, group id and whether it is kept, for every row of ``numbered`` documents.
 
-    Texts without words have no shingles and stand alone. Rows without an id join
-    the group of an equal text; alone, they have no group id and are kept.
-    Repeated rows of one id are one document.
+    Rows are compared by their numbers, which stand in for ids until groups are named.
     """
     spark, path = docs.sparkSession, work_area(docs.sparkSession, "near-duplicates")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(ROW, F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed(docs).write.mode("overwrite").parquet(f"{path}/signed")
-    rows = spark.read.parquet(f"{path}/signed")
-    first = rows.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    first.write.mode("overwrite").parquet(f"{path}/first")
+    # Texts without words are equal only under the same id.
+    bare, nameless = F.col("n_shingles") == 0, F.col("doc_id").isNull()
+    rows = spark.read.parquet(f"{path}/signed").withColumns({
+        "set_a": F.when(bare, F.coalesce("doc_id", ROW)).otherwise(F.col("set_a")),
+        "set_b": F.when(bare, nameless.cast("long")).otherwise(F.col("set_b"))})
+    rows.groupBy("set_a", "set_b").agg(
+        F.min(F.struct(nameless.alias("nameless"), "doc_id", ROW)).alias("best"), F.count("*").alias("copies")).select(
+        "set_a", "set_b", "best", "copies", F.col(f"best.{ROW}").alias("first")).write.mode("overwrite").parquet(f"{path}/first")
     first = spark.read.parquet(f"{path}/first")
-    classes = rows.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").where("n_shingles > 0")
+    texts = docs.select(F.col(ROW).alias("doc_id"), "text")
+    by_row = rows.where("n_shingles > 0").select(F.col(ROW).alias("doc_id"), "n_shingles", "registers", "buckets")
+    classes = by_row.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     compared, crowds = candidates(classes, percent)
     compared.write.mode("overwrite").parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
-    near = likely(with_sides(pairs, rows_of(rows.select("doc_id", "registers"), paired(pairs)), "registers"), percent)
+    near = likely(with_sides(pairs, rows_of(by_row.select("doc_id", "registers"), paired(pairs)), "registers"), percent)
     near.write.mode("overwrite").parquet(f"{path}/near")
     near = spark.read.parquet(f"{path}/near")
-    groups = connected_components(confirmed(with_sides(near, rows_of(docs, paired(near)), "text"), percent))
+    groups = connected_components(confirmed(with_sides(near, rows_of(texts, paired(near)), "text"), percent))
     crowds = crowds.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
     pieces_of(crowds.drop("node")).write.mode("overwrite").parquet(f"{path}/pieces")
-    late = connected_components(late_links(spark.read.parquet(f"{path}/pieces"), docs, percent))
+    late = connected_components(late_links(spark.read.parquet(f"{path}/pieces"), texts, percent))
     named = first.join(groups, F.col("first") == F.col("node"), "left").select(
-        "set_a", "set_b", "copies", "first", F.coalesce("component", "first").alias("name"), F.col("component").alias("early"))
-    moved = named.join(late, F.col("name") == F.col("node"), "left").where(
-        "copies > 1 OR early IS NOT NULL OR component IS NOT NULL").select("set_a", "set_b", F.coalesce("component", "name").alias("group"))
-    return rows.join(moved, ["set_a", "set_b"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        "set_a", "set_b", "best", "copies", F.coalesce("component", "first").alias("name"), F.col("component").alias("early"))
+    named.join(late, F.col("name") == F.col("node"), "left").where(
+        "copies > 1 OR early IS NOT NULL OR component IS NOT NULL").select(
+        "set_a", "set_b", "best", F.coalesce("component", "name").alias("group")).write.mode("overwrite").parquet(f"{path}/moved")
+    moved = spark.read.parquet(f"{path}/moved")
+    tops = moved.groupBy("group").agg(F.min("best").alias("top"))
+    return rows.join(moved.join(tops, "group").select("set_a", "set_b", "top"), ["set_a", "set_b"], "left").select(
+        ROW, "doc_id", "n_shingles", F.when(F.col("top").isNull(), F.col("doc_id")).otherwise(F.col("top.doc_id")).alias("component_id"),
+        F.coalesce(F.col(ROW) == F.col(f"top.{ROW}"), F.lit(True)).alias("kept"))
+
+
+def duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+    """One row per document: shingles in its set, its group's smallest id, and whether it is the one that is kept.
+
+    Exactly one row of each group is kept, also where ids are repeated or missing.
+    Texts without words have no shingles and stand alone, except for repeated rows
+    of one id. Groups in which no row has an id have no group id.
+    """
+    return row_groups(numbered(docs.select("doc_id", "text")), percent).drop(ROW)
 
 
 def keep_one(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """The documents, with all columns, without those that repeat a document with a smaller id."""
-    extra = duplicate_groups(docs, percent).where("NOT kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("extra_id"))
-    return docs.join(extra.distinct(), docs.doc_id == F.col("extra_id"), "left_anti")
+    """The documents, with all columns, without those that repeat another; of each group, a row with the smallest id stays."""
+    held = numbered(docs)
+    return held.join(row_groups(held, percent).where("NOT kept").select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

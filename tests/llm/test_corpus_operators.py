@@ -155,6 +155,20 @@ def test_corpus_drops_copies_from_80_percent(spark):
     assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0, 2]
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    text = [f"w{k}" for k in range(100)]
+    near, other, third = " ".join([*text, "more"]), " ".join(text[::-1]), " ".join(text[::2])
+    text = " ".join(text)
+    rows = [(7, text), (7, text), (None, text), (None, near), (9, near), (None, other), (None, other), (3, third), (3, third),
+            (5, ""), (5, ""), (None, ""), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    kept = near_duplicates.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(7, text), (None, other), (3, third), (5, ""), (None, ""), (6, None)])
+    got = near_duplicates.duplicate_groups(docs).collect()
+    assert len(got) == len(rows) and Counter(r.component_id for r in got if r.kept) == Counter([7, None, 3, 5, None, 6])
+
+
 def test_bitmap_keeps_exactly_the_named_documents(spark, docs, rows):
     named = [i for i, *_ in rows if i % 3 == 0]
     got = near_duplicates.rows_of(docs.union(docs), spark.createDataFrame([(i,) for i in [*named, 10**12]], "doc_id long"))
