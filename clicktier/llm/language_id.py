@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktier.llm.texts import Tally, fold_of, score_rows, sums, text_blocks
+from clicktier.session import work_area
 
 GRAM_BYTES = 4
 CELL_BITS = 21
 HASHES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-# An n-gram belongs to a language if it makes up this share of the language's n-grams,
-# which bounds a language to 100,000 of them, and this share of its highest rate in any language.
+# The least share of a language's n-grams that an n-gram of the language makes up, which bounds
+# a language to 100,000 of them, and the least share of its highest rate in any language.
 MIN_SHARE = 1e-5
 MIN_OF_HIGHEST = 0.2
 UNKNOWN = "und"
@@ -103,18 +104,21 @@ def gram_counts(docs: DataFrame) -> DataFrame:
         count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_filter(docs: DataFrame) -> LanguageFilter:
+def fit_filter(docs: DataFrame, min_share: float = MIN_SHARE) -> LanguageFilter:
     """Learn the filter from every document with a language.
 
-    The driver receives only n-grams above MIN_SHARE, a bounded number per
-    language, and one row per language.
+    N-grams rarer than ``min_share`` of a language's are left out of it, so the
+    driver receives at most 1 / ``min_share`` of them per language, and one row per
+    language. Repeated rows count each time.
     """
-    per_lang, per_gram = Window.partitionBy("lang"), Window.partitionBy("gram")
-    rates = gram_counts(docs).withColumn("total", F.sum("n").over(per_lang)).withColumn("rate", F.col("n") / F.col("total"))
-    chosen = (rates.where(F.col("rate") >= MIN_SHARE).withColumn("highest", F.max("rate").over(per_gram))
-              .where(F.col("rate") >= MIN_OF_HIGHEST * F.col("highest")).select("lang", "gram", "total").toPandas())
-    totals = chosen.drop_duplicates("lang").sort_values(["total", "lang"], ascending=[False, True])
-    languages = totals.lang.tolist()
+    path = work_area(docs.sparkSession, "gram-counts")
+    gram_counts(docs).write.mode("overwrite").parquet(path)
+    counts = docs.sparkSession.read.parquet(path)
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    rates = counts.join(totals, "lang").withColumn("rate", F.col("n") / F.col("total")).where(F.col("rate") >= min_share)
+    highest = F.max("rate").over(Window.partitionBy("gram"))
+    chosen = rates.withColumn("highest", highest).where(F.col("rate") >= MIN_OF_HIGHEST * F.col("highest")).select("lang", "gram").toPandas()
+    languages = [row.lang for row in totals.orderBy(F.desc("total"), "lang").collect()]
     layers = [np.zeros(1 << CELL_BITS, np.uint64) for _ in range((len(languages) + 63) // 64)]
     for i, lang in enumerate(languages):
         for found in cells(chosen.gram[chosen.lang == lang].to_numpy(np.uint32)):

@@ -66,6 +66,8 @@ class PieceEncoder:
 
     def merge_short(self, segments: list[str]) -> list[np.ndarray]:
         """Symbols of many segments at once; each round takes the best pair off every segment's agenda."""
+        if not segments:
+            return []
         out = [None] * len(segments)
         symbols = self.symbol_of[np.frombuffer("".join(segments).encode("utf-32-le"), np.uint32)]
         owner = np.repeat(np.arange(len(segments)), [len(s) for s in segments])

@@ -39,7 +39,10 @@ def resample(docs: DataFrame, model: NgramRatio, share: float, seed: int = SEED)
 
 
 def document_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw as large a share of all documents as is good among the labelled ones."""
+    """Draw as large a share of all documents as is good among the labelled ones.
+
+    The target model learns from at most TARGET_ROWS documents labelled good.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0] or 0.0

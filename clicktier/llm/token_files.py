@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +30,8 @@ MAGIC = b"DAC1"
 RANK_BITS = 512
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
-REMEMBERED = 600_000
+REMEMBERED, JOINED_WORDS = 1_200_000, 1000
+BREAK = "<|endoftext|>"
 VOCABULARY = "word_bpe_49k.json"
 SEGMENT_SCHEMA = "part int, segment int, docs long, tokens long, content binary"
 
@@ -99,25 +103,52 @@ class WordEncoder:
         self.library = Tokenizer.from_file(vocabulary)
         self.known: dict[str, bytes] = {}
 
+    def ids(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word; the library gets many words as one text, between special tokens that it never joins with others."""
+        joined = [BREAK.join(words[at:at + JOINED_WORDS]) + BREAK for at in range(0, len(words), JOINED_WORDS)]
+        for found in self.library.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == self.library.token_to_id(BREAK)).tolist()
+            yield from (ids[first:last].tobytes() for first, last in zip([0, *(end + 1 for end in ends)], ends))
+
     def learn(self, words: set[str]) -> None:
-        """Encode new words; a single mark behind letters is a token of its own."""
-        cut = {w: (w[:-1], w[-1]) for w in words if w[-1:] in (".", ",") and w[:-1].isalpha()}
-        new = list((words - cut.keys()) | {part for pair in cut.values() for part in pair} - self.known.keys())
-        for word, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        """Encode new words; a single mark behind a plain letter is a token of its own."""
+        cut = {w: (w[:-1], w[-1]) for w in words if w[-1:] in (".", ",") and w[:-1].isalpha() and is_plain(w[-2])}
+        new = (words - cut.keys()) | {part for pair in cut.values() for part in pair} - self.known.keys()
+        special = {w for w in new if "<|" in w}
+        plain = list(new - special)
+        self.known.update(zip(plain, self.ids(plain)))
+        for word in special:
+            self.known[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         for word, (stem, mark) in cut.items():
             self.known[word] = self.known[stem] + self.known[mark]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text and END_ID, as little-endian 32-bit integers."""
         # Lower-casing ASCII first changes no id, unless it would spell a special token.
-        split = [(t if b"<|" in t else t.lower()).decode("utf-8", "replace").replace("\n", " ").split(" ") for t in texts]
+        plain = [(t if b"<|" in t else t.lower()).decode("utf-8", "replace").replace("\n", " ") for t in texts]
+        split = pc.split_pattern(pa.array(plain, pa.string()), " ")
+        coded = split.values.dictionary_encode()
+        words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if new := set().union(*split) - self.known.keys():
-            self.learn(new)
-        end = np.array([END_ID], "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
+            # Words that occur here too are the likeliest to come again.
+            self.known = {word: self.known[word] for word in words if word in self.known}
+        self.learn(set(words) - self.known.keys())
+        # Each word's ids are copied from where they lie among the ids of all different words.
+        ids = [self.known[word] for word in words]
+        sizes = np.array([len(i) // 4 for i in ids], np.int64)
+        starts, taken = np.cumsum(sizes) - sizes, sizes[places]
+        ends = np.cumsum(taken)
+        found = np.frombuffer(b"".join(ids), "<u4")[np.repeat(starts[places] - ends + taken, taken) + np.arange(taken.sum())]
+        stops = np.append(0, ends)[split.offsets.to_numpy()].tolist()
+        last = np.array([END_ID], "<u4").tobytes()
+        return [found[a:b].tobytes() + last for a, b in zip(stops, stops[1:])]
+
+
+@lru_cache(maxsize=1 << 16)
+def is_plain(letter: str) -> bool:
+    """Whether a letter stays one without marks when it is composed and lower-cased."""
+    return unicodedata.normalize("NFC", letter).lower().isalpha()
 
 
 @lru_cache(maxsize=2)

@@ -25,7 +25,6 @@ SAMPLE_ROWS = 5_000
 HELD_OUT_FOLDS = 5
 MIN_CONTEXTS = 3
 MIN_ODDS = 20.0
-LEXICON_SIZE = 20_000
 LENGTH_OFFSET = 50
 PLACE_TYPES = [pa.string(), pa.string(), pa.string(), pa.int32()]
 
@@ -50,31 +49,37 @@ def fold(text: bytes) -> str:
 
 @dataclass
 class Lexicon:
-    """Weights of words, innocent phrases that hold such words, and the logistic scale of a score."""
+    """Weights of words, innocent phrases of two words with the words they excuse, and the logistic scale of a score."""
 
     words: dict[str, float]
-    exceptions: dict[str, float]
+    exceptions: dict[str, set[str]]
     slope: float = 1.0
     offset: float = 0.0
 
     def automaton(self) -> ahocorasick.Automaton:
-        """All words and phrases, each between blanks; a phrase takes its word's weight back."""
+        """All words and phrases, each between blanks: a word has a weight, a phrase tells how far before its end excused words end."""
         found = ahocorasick.Automaton()
-        for term, weight in [*self.words.items(), *self.exceptions.items()]:
-            found.add_word(f" {term} ", weight)
+        for word, weight in self.words.items():
+            found.add_word(f" {word} ", (weight, ()))
+        for phrase, excused in self.exceptions.items():
+            first, last = phrase.split(" ")
+            found.add_word(f" {phrase} ", (0.0, (len(last) + 1,) * (first in excused) + (0,) * (last in excused)))
         if len(found):
             found.make_automaton()
         return found
 
     def densities(self, texts: list[bytes]) -> np.ndarray:
-        """Summed weight of the terms of each text over the root of its length in words."""
+        """Summed weight of the words of each text that no phrase excuses, over the root of its length in words."""
         automaton, out = self.automaton(), np.zeros(len(texts))
         if not len(automaton):
             return out
         for i, text in enumerate(texts):
-            folded = fold(text)
-            weight = sum(w for _, w in automaton.iter(folded))
-            out[i] = max(weight, 0.0) / np.sqrt(folded.count(" ") + LENGTH_OFFSET)
+            folded, weights, excused = fold(text), {}, set()
+            for end, (weight, before) in automaton.iter(folded):
+                if weight:
+                    weights[end] = weight
+                excused.update(end - back for back in before)
+            out[i] = sum(w for end, w in weights.items() if end not in excused) / np.sqrt(folded.count(" ") + LENGTH_OFFSET)
         return out
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
@@ -98,7 +103,7 @@ def word_contexts(labelled: DataFrame) -> DataFrame:
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Lexicon:
-    """Learn from at most ``rows`` labelled documents of each class.
+    """Learn from at most ``rows`` labelled documents of each class, which bounds the size of the lexicon.
 
     Words are counted by the different places they stand in, so that copies of a
     document or passage count once. A word enters the lexicon if it is MIN_ODDS
@@ -118,12 +123,15 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     counts = [F.sum((F.col("toxic") == value).cast("long")).alias(name) for value, name in ((1, "bad"), (0, "good"))]
     odds = ((F.col("bad") + 0.5) / toxic_size) / ((F.col("good") + 0.5) / max(clean_size, 1))
     terms = places.groupBy("word").agg(*counts).where(F.col("bad") >= MIN_CONTEXTS).withColumn("odds", odds)
-    lexicon = terms.where(F.col("odds") >= MIN_ODDS).orderBy(F.desc("bad"), "word").limit(LEXICON_SIZE)
+    lexicon = terms.where(F.col("odds") >= MIN_ODDS)
     words = {r.word: float(np.log(r.odds)) for r in lexicon.toLocalIterator()}
-    phrases = places.join(F.broadcast(lexicon.select("word")), "word").select("word", "toxic", F.explode(F.array(
+    phrases = places.join(lexicon.select("word"), "word").select("word", "toxic", F.explode(F.array(
         F.concat_ws(" ", "before", "word"), F.concat_ws(" ", "word", "after"))).alias("phrase"))
-    innocent = phrases.groupBy("word", "phrase").agg(*counts).where("good >= 3 AND good > bad").limit(LEXICON_SIZE)
-    exceptions = {r.phrase: -words[r.word] for r in innocent.toLocalIterator() if r.phrase.strip() != r.word}
+    innocent = phrases.groupBy("word", "phrase").agg(*counts).where("good >= 3 AND good > bad")
+    exceptions = {}
+    for row in innocent.toLocalIterator():
+        if row.phrase.strip() != row.word:
+            exceptions.setdefault(row.phrase, set()).add(row.word)
     plain = Lexicon(words, exceptions)
     known = score_rows(labelled, ["toxic"], "density double", lambda texts: [plain.densities(texts)]).toPandas()
     slope, offset = fit_logistic(known.density.to_numpy(), known.toxic.to_numpy())

@@ -140,12 +140,12 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     return DualSearch(queries, query_ids, vectors, ids, top).run()
 
 
-def whole_vectors(vectors: DataFrame) -> DataFrame:
-    """(vec_id, v): components as floor(256 x); vectors that are null or hold a null or non-finite component are left out."""
+def whole_vectors(vectors: DataFrame, *keep: str) -> DataFrame:
+    """(vec_id, ``keep``, v): components as floor(256 x); vectors that are null or hold a null or non-finite component are left out."""
     x = F.transform("embedding", lambda c: c.cast("double"))
     finite = F.forall(x, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)) & ~F.isnan(c))
     return vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0)).where(finite).select(
-        "vec_id", F.transform(x, lambda c: F.floor(c * SCALE)).alias("v"))
+        "vec_id", *keep, F.transform(x, lambda c: F.floor(c * SCALE)).alias("v"))
 
 
 def nearest(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:

@@ -79,6 +79,7 @@ def test_pieces_equal_the_library(docs, rows):
         assert got[i].ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert got[i].decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
     own = pieces.encoder(model)
+    assert own.encode(["x" * 5000])[0] == np.array(library.encode("x" * 5000, add_bos=True, add_eos=True), "<u4").tobytes()
     long = pieces.BLANK + "unbelievable" * 5
     assert [own.ids[s] for s in own.merge_long(long)] == own.segment_ids([long])[0]
 
@@ -95,6 +96,13 @@ def test_token_files_round_trip(spark, docs, rows):
         start += len(ids)
 
 
+def test_marks_behind_any_letter_keep_the_ids_of_the_library():
+    encoder = token_files.encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    made = [f"ta{chr(c)}{mark} a<|endoftext|>b" for c in range(0x3000) if chr(c).isalpha() for mark in ".,"]
+    want = [[*found.ids, token_files.END_ID] for found in encoder.library.encode_batch(made, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([t.encode() for t in made])] == want
+
+
 def test_single_codes_are_addressable():
     ids = np.random.default_rng(0).integers(0, 2**20, 3000).astype(np.uint32)
     codes = token_files.Codes(token_files.pack_codes(ids))
@@ -242,9 +250,21 @@ def test_held_out_languages_and_toxicity(spark, data_root):
     found = language_id.document_languages(spark, folder).where("held_out").join(truth, "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
     assert toxicity.fold("Ídiоt! 1d10t".encode()) == " idiot idiot "
-    lexicon = toxicity.Lexicon({"trash": 5.0}, {"trash can": -5.0}, 2.0, -0.5)
+
+
+def test_a_phrase_excuses_its_own_word_once():
+    lexicon = toxicity.Lexicon({"trash": 5.0, "scum": 4.0}, {"trash can": {"trash"}, "the trash": {"trash"}}, 2.0, -0.5)
     low, high, excused = lexicon.scores([b"", b"you tr4sh", b"the trash can"])
     assert low < 0.5 < high and excused == low
+    assert lexicon.scores([b"you scum the trash can"]) == lexicon.scores([b"you scum the thing can"]) > 0.5
+    assert lexicon.scores([b"trash trash can trash"]) > lexicon.scores([b"trash it can it"])
+
+
+def test_toxicity_of_held_out_documents(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    truth = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    found = toxicity.document_toxicity(spark, folder).join(truth, "doc_id")
+    assert found.where("held_out").agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.95
 
 
 def test_operators_take_empty_tables(docs):
