@@ -2,17 +2,18 @@
 
 Documents with equal shingle sets form a class, of which the smallest id is
 compared. Classes that share a band of registers share a bucket. In each bucket
-the members that sit in the most and largest buckets lead it: of many edited
-copies of one text, those closest to it. Members are first compared with the
+the member that sits in the most and largest buckets leads it: of many edited
+copies of one text, the one closest to all. Members are first compared with their
 leaders, which joins most of a group by work in proportion to its size. Members
-of a bucket that are still apart are then all compared with each other.
+still apart are compared with the likeliest of their bucket by their registers,
+and in the end all pairs left that may be similar are compared.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktier.llm.components import connected_components
@@ -22,18 +23,22 @@ from clicktier.session import work_area
 
 MIN_PERCENT = 85
 ROW = "document_row"
-LEADERS = 4
-ERRORS = 5.0
-# Shingles compared in one piece of a crowd, and what a document counts besides its own.
+ERRORS = 4.0
+# How often members still apart are compared with their likeliest partner before all other pairs are.
+ROUNDS = 2
+# Documents in one piece of a crowd when registers are compared.
+PIECE_DOCS = 1024
+# Shingles in one piece when texts are compared, and what a document counts besides its own.
 PIECE, EACH = 1 << 16, 256
 # One bit per id hash, in rows of the size that Spark's bitmap functions build.
 FILTER_BITS, PART_BITS = 1 << 26, 1 << 15
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, stored so that every later read finds the same numbers."""
+    """(ROW, document): the documents with a number for each row, stored so that every later read finds the same numbers."""
     path = work_area(docs.sparkSession, "numbered-documents")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+    docs.select(F.monotonically_increasing_id().alias(ROW), F.struct(*docs.columns).alias("document")).write.mode(
+        "overwrite").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -52,10 +57,10 @@ def signed(docs: DataFrame) -> DataFrame:
 
 
 def candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """(a, b) pairs of a bucket's leaders and its members, once each, unless their sizes rule a link out; and crowds.
+    """(a, b) pairs of a bucket's leader and its members, once each, unless their sizes rule a link out; and crowds.
 
     A crowd (lead, doc_id, n_shingles) holds the members of all buckets with the
-    same first leader that have pairs without a leader.
+    same leader that have pairs without it.
     """
     spark, path = classes.sparkSession, work_area(classes.sparkSession, "buckets")
     # Of all other sets, one with a single shingle more is the most similar.
@@ -65,35 +70,61 @@ def candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     placed.join(shared, "bucket").write.mode("overwrite").parquet(f"{path}/members")
     crowded = spark.read.parquet(f"{path}/members")
     weight = crowded.groupBy("doc_id").agg(F.sum("members").alias("weight"))
-    first = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id"))
-    crowded.join(weight, "doc_id").withColumn("place", first).where(F.col("place") <= LEADERS).select(
-        "bucket", "place", F.col("doc_id").alias("leader"), F.col("n_shingles").alias("size")).write.parquet(f"{path}/leaders")
-    leaders = spark.read.parquet(f"{path}/leaders")
-    pair = F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")
+    first = F.min(F.struct(-F.col("weight"), "doc_id", "n_shingles")).alias("first")
+    crowded.join(weight, "doc_id").groupBy("bucket").agg(first).select(
+        "bucket", F.col("first.doc_id").alias("lead"), F.col("first.n_shingles").alias("size")).write.parquet(f"{path}/leaders")
+    led = crowded.join(spark.read.parquet(f"{path}/leaders"), "bucket")
     able = 100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles")
-    pairs = crowded.join(leaders, "bucket").where(able & (F.col("leader") != F.col("doc_id"))).select(*pair).distinct()
-    crowds = crowded.where(F.col("members") > LEADERS + 1).join(leaders.where("place = 1"), "bucket")
-    return pairs, crowds.select(F.col("leader").alias("lead"), "doc_id", "n_shingles").distinct()
+    pairs = led.where(able & (F.col("lead") != F.col("doc_id"))).select(
+        F.least("lead", "doc_id").alias("a"), F.greatest("lead", "doc_id").alias("b")).distinct()
+    return pairs, led.where("members > 2").select("lead", "doc_id", "n_shingles").distinct()
 
 
-def pieces_of(crowds: DataFrame) -> DataFrame:
-    """Crowds of several components, cut into pieces (lead, p, q) of bounded size.
+def pieces_of(crowds: DataFrame, cost: Column, limit: int) -> DataFrame:
+    """Crowds of several components, cut into pieces (lead, p, q) of documents that cost about ``limit`` together.
 
     Every document outside a crowd's largest component is ``outer`` in some piece
     with each document of the crowd, so all pairs of two components meet.
     """
-    cost = F.sum(F.col("n_shingles") + EACH).alias("cost")
+    spark, path = crowds.sparkSession, work_area(crowds.sparkSession, "crowds")
+    crowds.write.mode("overwrite").parquet(f"{path}/documents")
+    crowds = spark.read.parquet(f"{path}/documents")
     largest = F.max(F.struct("cost", "component"))
-    cuts = crowds.groupBy("lead", "component").agg(cost).groupBy("lead").agg(
-        largest["component"].alias("main"), F.ceil(F.sum("cost") / PIECE).alias("all_parts"),
-        F.ceil((F.sum("cost") - F.max("cost")) / PIECE).alias("outer_parts")).where("outer_parts > 0")
+    crowds.groupBy("lead", "component").agg(F.sum(cost).alias("cost")).groupBy("lead").agg(
+        largest["component"].alias("main"), F.ceil(F.sum("cost") / limit).alias("all_parts"),
+        F.ceil((F.sum("cost") - F.max("cost")) / limit).alias("outer_parts")).where("outer_parts > 0").write.parquet(f"{path}/cuts")
     p, q = F.pmod(F.xxhash64("doc_id"), "outer_parts"), F.pmod(F.xxhash64("doc_id", F.lit(1)), "all_parts")
     place = lambda p, q, outer: F.struct(p.alias("p"), q.alias("q"), F.lit(outer).alias("outer"))
     inner = F.transform(F.sequence(F.lit(0).cast("long"), F.col("outer_parts") - 1), lambda k: place(k, q, False))
     outer = F.transform(F.sequence(F.lit(0).cast("long"), F.col("all_parts") - 1), lambda k: place(p, k, True))
     places = F.when(F.col("component") == F.col("main"), inner).otherwise(F.concat(inner, outer))
-    return crowds.join(cuts, "lead").select("lead", "doc_id", "component", F.explode(places).alias("at")).select(
-        "lead", "at.*", "doc_id", "component")
+    return crowds.join(spark.read.parquet(f"{path}/cuts"), "lead").select(
+        "lead", "doc_id", "n_shingles", "component", F.explode(places).alias("at")).select(
+        "lead", "at.*", "doc_id", "n_shingles", "component")
+
+
+def partners(crowds: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """(lead, doc_id, partner, similarity): each crowd member that may link to another component, with its likeliest partner."""
+    def run(table):
+        codes = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        names, sizes, ids = (table[c].to_numpy() for c in ("component", "n_shingles", "doc_id"))
+        best, partner = np.full(len(ids), -1.0), np.zeros(len(ids), np.int64)
+        for x in np.flatnonzero(table["outer"].to_numpy()):
+            others = np.flatnonzero((names != names[x]) & (
+                100 * np.minimum(sizes, sizes[x]) >= percent * np.maximum(sizes, sizes[x])))
+            similarity, able = may_link(codes[others], codes[x], percent)
+            others, similarity = others[able], similarity[able]
+            if len(others):
+                closer = similarity > best[others]
+                best[others[closer]], partner[others[closer]] = similarity[closer], ids[x]
+                if similarity.max() > best[x]:
+                    best[x], partner[x] = similarity.max(), ids[others[similarity.argmax()]]
+        found = np.flatnonzero(best >= 0)
+        return pa.table({"lead": table["lead"].take(found), "doc_id": ids[found], "partner": partner[found], "similarity": best[found]})
+
+    pieces = pieces_of(crowds, F.lit(1), PIECE_DOCS)
+    return pieces.join(signatures, "doc_id").groupBy("lead", "p", "q").applyInArrow(
+        run, "lead long, doc_id long, partner long, similarity double")
 
 
 def linked(outer: np.ndarray, names: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -117,7 +148,7 @@ def linked(outer: np.ndarray, names: np.ndarray, hashes: np.ndarray, sizes: np.n
     return links
 
 
-def late_links(pieces: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def all_links(pieces: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between components that hold similar texts, from all pairs in each piece."""
     def run(table):
         parts = [shingles(texts) for _, texts in text_blocks(table.to_batches())]
@@ -154,14 +185,19 @@ def with_sides(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
 
 
+def may_link(left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated similarity of pairs of signatures, and whether it is within ERRORS standard errors of the limit, or above."""
+    similarity, error = estimate(left, right)
+    return similarity, similarity + ERRORS * error >= percent / 100
+
+
 def likely(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose estimated similarity is within ERRORS standard errors of the limit, or above."""
+    """Pairs whose registers leave a link possible."""
     def run(batches):
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
                            for c in ("left", "right"))
-            similarity, error = estimate(left, right)
-            yield batch.select(["a", "b"]).filter(pa.array(similarity + ERRORS * error >= percent / 100))
+            yield batch.select(["a", "b"]).filter(pa.array(may_link(left, right, percent)[1]))
 
     return pairs.mapInArrow(run, "a long, b long")
 
@@ -180,13 +216,45 @@ def confirmed(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def linked_groups(classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of all documents with a link."""
+    spark, path = classes.sparkSession, work_area(classes.sparkSession, "links")
+    signatures = classes.select("doc_id", "registers")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return confirmed(with_sides(pairs, rows_of(texts, paired(pairs)), "text"), percent)
+
+    compared, crowds = candidates(classes, percent)
+    pairs = stored(compared, "pairs")
+    near = stored(likely(with_sides(pairs, rows_of(signatures, paired(pairs)), "registers"), percent), "near")
+    crowds, links = stored(crowds, "crowds"), stored(confirm(near), "links")
+    for step in range(ROUNDS + 1):
+        groups = connected_components(links)
+        apart = crowds.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+            "lead", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+        open_rows = stored(partners(apart, signatures, percent), f"partners-{step}")
+        if step < ROUNDS:
+            best = open_rows.groupBy("doc_id").agg(F.max_by("partner", F.struct("similarity", "partner")).alias("partner"))
+            more = confirm(stored(best.select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")).distinct(),
+                                  f"pairs-{step}"))
+        else:
+            rest = apart.join(open_rows.select("lead", "doc_id").distinct(), ["lead", "doc_id"], "left_semi")
+            more = all_links(stored(pieces_of(rest, F.col("n_shingles") + EACH, PIECE), "pieces"), texts, percent)
+        links = stored(links.unionByName(more), f"links-{step}")
+    return connected_components(links)
+
+
 def row_groups(docs: DataFrame, percent: int) -> DataFrame:
     """Shingles in its set, group id and whether it is kept, for every row of ``numbered`` documents.
 
     Rows are compared by their numbers, which stand in for ids until groups are named.
     """
     spark, path = docs.sparkSession, work_area(docs.sparkSession, "near-duplicates")
-    docs = docs.select(ROW, F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(ROW, F.col("document.doc_id").cast("long").alias("doc_id"), F.col("document.text").alias("text"))
     signed(docs).write.mode("overwrite").parquet(f"{path}/signed")
     # Texts without words are equal only under the same id.
     bare, nameless = F.col("n_shingles") == 0, F.col("doc_id").isNull()
@@ -197,24 +265,11 @@ def row_groups(docs: DataFrame, percent: int) -> DataFrame:
         F.min(F.struct(nameless.alias("nameless"), "doc_id", ROW)).alias("best"), F.count("*").alias("copies")).select(
         "set_a", "set_b", "best", "copies", F.col(f"best.{ROW}").alias("first")).write.mode("overwrite").parquet(f"{path}/first")
     first = spark.read.parquet(f"{path}/first")
-    texts = docs.select(F.col(ROW).alias("doc_id"), "text")
     by_row = rows.where("n_shingles > 0").select(F.col(ROW).alias("doc_id"), "n_shingles", "registers", "buckets")
     classes = by_row.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    compared, crowds = candidates(classes, percent)
-    compared.write.mode("overwrite").parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
-    near = likely(with_sides(pairs, rows_of(by_row.select("doc_id", "registers"), paired(pairs)), "registers"), percent)
-    near.write.mode("overwrite").parquet(f"{path}/near")
-    near = spark.read.parquet(f"{path}/near")
-    groups = connected_components(confirmed(with_sides(near, rows_of(texts, paired(near)), "text"), percent))
-    crowds = crowds.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
-    pieces_of(crowds.drop("node")).write.mode("overwrite").parquet(f"{path}/pieces")
-    late = connected_components(late_links(spark.read.parquet(f"{path}/pieces"), texts, percent))
-    named = first.join(groups, F.col("first") == F.col("node"), "left").select(
-        "set_a", "set_b", "best", "copies", F.coalesce("component", "first").alias("name"), F.col("component").alias("early"))
-    named.join(late, F.col("name") == F.col("node"), "left").where(
-        "copies > 1 OR early IS NOT NULL OR component IS NOT NULL").select(
-        "set_a", "set_b", "best", F.coalesce("component", "name").alias("group")).write.mode("overwrite").parquet(f"{path}/moved")
+    groups = linked_groups(classes, docs.select(F.col(ROW).alias("doc_id"), "text"), percent)
+    first.join(groups, F.col("first") == F.col("node"), "left").where("copies > 1 OR component IS NOT NULL").select(
+        "set_a", "set_b", "best", F.coalesce("component", "first").alias("group")).write.mode("overwrite").parquet(f"{path}/moved")
     moved = spark.read.parquet(f"{path}/moved")
     tops = moved.groupBy("group").agg(F.min("best").alias("top"))
     return rows.join(moved.join(tops, "group").select("set_a", "set_b", "top"), ["set_a", "set_b"], "left").select(
@@ -235,7 +290,7 @@ def duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
 def keep_one(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """The documents, with all columns, without those that repeat another; of each group, a row with the smallest id stays."""
     held = numbered(docs)
-    return held.join(row_groups(held, percent).where("NOT kept").select(ROW), ROW, "left_anti").select(*docs.columns)
+    return held.join(row_groups(held, percent).where("NOT kept").select(ROW), ROW, "left_anti").select("document.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

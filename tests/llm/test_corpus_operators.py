@@ -150,6 +150,7 @@ def test_outer_members_of_a_large_group_are_linked(spark, monkeypatch):
     signed = near_duplicates.signed
     monkeypatch.setattr(near_duplicates, "signed", lambda d: signed(d).withColumn("buckets", F.array(F.lit(1).cast("long"))))
     monkeypatch.setattr(near_duplicates, "PIECE", 3000)
+    monkeypatch.setattr(near_duplicates, "PIECE_DOCS", 5)
     got = near_duplicates.duplicate_groups(docs).collect()
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
 
@@ -169,10 +170,10 @@ def test_one_row_stays_of_repeated_and_missing_ids(spark):
     text = " ".join(text)
     rows = [(7, text), (7, text), (None, text), (None, near), (9, near), (None, other), (None, other), (3, third), (3, third),
             (5, ""), (5, ""), (None, ""), (6, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("document_row", F.lit(0)).repartition(5)
     kept = near_duplicates.keep_one(docs)
     assert kept.columns == docs.columns
-    assert Counter(map(tuple, kept.collect())) == Counter([(7, text), (None, other), (3, third), (5, ""), (None, ""), (6, None)])
+    assert Counter(map(tuple, kept.drop("document_row").collect())) == Counter([(7, text), (None, other), (3, third), (5, ""), (None, ""), (6, None)])
     got = near_duplicates.duplicate_groups(docs).collect()
     assert len(got) == len(rows) and Counter(r.component_id for r in got if r.kept) == Counter([7, None, 3, 5, None, 6])
 
