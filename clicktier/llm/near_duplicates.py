@@ -192,14 +192,29 @@ def may_link(left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndar
 
 
 def likely(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose registers leave a link possible."""
+    """(a, b, similarity): pairs whose registers leave a link possible."""
     def run(batches):
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
                            for c in ("left", "right"))
-            yield batch.select(["a", "b"]).filter(pa.array(may_link(left, right, percent)[1]))
+            similarity, able = may_link(left, right, percent)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similarity)],
+                                             names=["a", "b", "similarity"]).filter(pa.array(able))
 
-    return pairs.mapInArrow(run, "a long, b long")
+    return pairs.mapInArrow(run, "a long, b long, similarity double")
+
+
+def likeliest(pairs: DataFrame) -> DataFrame:
+    """Of (doc_id, partner, similarity) rows, the likeliest partner of each document as a pair (a, b), once each."""
+    best = pairs.groupBy("doc_id").agg(F.max_by("partner", F.struct("similarity", "partner")).alias("partner"))
+    return best.select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")).distinct()
+
+
+def still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose documents are in different components."""
+    for key in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(key), F.col("component").alias(f"of_{key}")), key, "left")
+    return pairs.where(~F.coalesce("of_a", "a").eqNullSafe(F.coalesce("of_b", "b"))).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, percent: int) -> DataFrame:
@@ -229,21 +244,23 @@ def linked_groups(classes: DataFrame, texts: DataFrame, percent: int) -> DataFra
         return confirmed(with_sides(pairs, rows_of(texts, paired(pairs)), "text"), percent)
 
     compared, crowds = candidates(classes, percent)
-    pairs = stored(compared, "pairs")
+    pairs, crowds = stored(compared, "pairs"), stored(crowds, "crowds")
     near = stored(likely(with_sides(pairs, rows_of(signatures, paired(pairs)), "registers"), percent), "near")
-    crowds, links = stored(crowds, "crowds"), stored(confirm(near), "links")
+    first = stored(likeliest(near.select(F.col("a").alias("doc_id"), F.col("b").alias("partner"), "similarity").unionByName(
+        near.select(F.col("b").alias("doc_id"), F.col("a").alias("partner"), "similarity"))), "first")
+    links = stored(confirm(first), "first-links")
+    rest = stored(still_apart(near.join(first, ["a", "b"], "left_anti"), connected_components(links)), "rest")
+    links = stored(links.unionByName(confirm(rest)), "links")
     for step in range(ROUNDS + 1):
         groups = connected_components(links)
         apart = crowds.join(groups, F.col("doc_id") == F.col("node"), "left").select(
             "lead", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-        open_rows = stored(partners(apart, signatures, percent), f"partners-{step}")
+        able = stored(partners(apart, signatures, percent), f"partners-{step}")
         if step < ROUNDS:
-            best = open_rows.groupBy("doc_id").agg(F.max_by("partner", F.struct("similarity", "partner")).alias("partner"))
-            more = confirm(stored(best.select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")).distinct(),
-                                  f"pairs-{step}"))
+            more = confirm(stored(likeliest(able), f"pairs-{step}"))
         else:
-            rest = apart.join(open_rows.select("lead", "doc_id").distinct(), ["lead", "doc_id"], "left_semi")
-            more = all_links(stored(pieces_of(rest, F.col("n_shingles") + EACH, PIECE), "pieces"), texts, percent)
+            members = apart.join(able.select("lead", "doc_id").distinct(), ["lead", "doc_id"], "left_semi")
+            more = all_links(stored(pieces_of(members, F.col("n_shingles") + EACH, PIECE), "pieces"), texts, percent)
         links = stored(links.unionByName(more), f"links-{step}")
     return connected_components(links)
 

@@ -26,7 +26,8 @@ BLANK = "▁"
 SEGMENT = regex.compile(rf"\n[^{BLANK}\n]*|{BLANK}+[^{BLANK}\n]*")
 SHORT = 64
 FIRST_CHARACTER = 1 << 20
-REMEMBERED = 600_000
+# Segments remembered and bytes of text encoded at once, which bound a worker's memory.
+REMEMBERED, BLOCK_BYTES = 200_000, 1 << 20
 MODEL = "piece_bpe_32k.model"
 
 
@@ -191,7 +192,7 @@ def round_trip(docs: DataFrame, model_file: str, keep: list[str]) -> DataFrame:
         return [np.array([len(i) // 4 for i in ids], np.int64), [hashlib.sha256(i).hexdigest() for i in ids],
                 [hashlib.sha256(own.decode(i).encode()).hexdigest() for i in ids]]
 
-    return score_rows(docs, keep, "n_tokens long, ids_sha256 string, decoded_sha256 string", run)
+    return score_rows(docs, keep, "n_tokens long, ids_sha256 string, decoded_sha256 string", run, limit=BLOCK_BYTES)
 
 
 def encode_documents(docs: DataFrame, model_file: str, keep: list[str]) -> DataFrame:
@@ -203,7 +204,7 @@ def encode_documents(docs: DataFrame, model_file: str, keep: list[str]) -> DataF
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
         return [np.diff(ends).astype(np.int64), lists, [own.decode(i) == t for i, t in zip(ids, plain)]]
 
-    return score_rows(docs, keep, "n_tokens long, ids array<int>, restored boolean", run)
+    return score_rows(docs, keep, "n_tokens long, ids array<int>, restored boolean", run, limit=BLOCK_BYTES)
 
 
 def document_pieces(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
