@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from clicktier.config import TierWindow
 from clicktier.functions.calendar import ntz
 
-# The largest number of rows of a new batch's keys that is broadcast to probe stored data.
-
 
 def first_by_seq(rows: DataFrame, key: list[str], order: str = "seq") -> DataFrame:
     """One row per key: the one with the lowest ``order`` value (ties: smallest row)."""

@@ -44,7 +44,7 @@ def batch_ingest(lines: DataFrame, out: str, rules: SiteRules = DEFAULT_RULES,
     events = first_events(lines, rules).select(*EVENT_COLUMNS, *partition_values("time"))
     events_path, diag_path = f"{out}/events", f"{out}/diagnostics"
     existing = _existing(spark, events_path, events.schema)
-    new = events if existing is None else absent_rows(events, existing, ["ip", "time"])
+    new = events if existing is None else absent_rows(events.checkpoint(eager=True), existing, ["ip", "time"])
     (new.hint("rebalance", "year", "month", "day")
      .write.mode("append").partitionBy("year", "month", "day").parquet(events_path))
     diagnostics = ingest_diagnostics(lines, window, rules)
@@ -62,18 +62,15 @@ def _existing(spark, path: str, schema):
 def insert_events_if_absent(wh: Warehouse, events: DataFrame, keep: bool = True) -> DataFrame | None:
     """Append admitted first-write events whose (ip, time) the hot tier lacks.
 
-    ``events`` holds one row per key (see ``first_events``). With ``keep``, the
-    appended rows are checkpointed before the write and returned; otherwise they
-    are computed once, by the write itself.
+    ``events`` holds one row per key (see ``first_events``). The admitted ones are
+    stored once, so that the key check and the write share one parse of the log.
+    With ``keep`` the appended rows are returned.
     """
-    window = wh.hot_window()
-    admitted = events.where(in_window(window))
-    # One pass gives the number of keys (events holds one row per key) and the days
-    # they fall in (at most the window's days); only those day partitions can hold them.
-    stats = admitted.agg(F.count(F.lit(1)).alias("n"),
-                         F.collect_set(F.to_date("time")).alias("days")).collect()[0]
-    stored = wh.table("events_hot").where(day_partition_filter(sorted(stats["days"])))
-    new = (absent_rows(admitted.select(*EVENT_COLUMNS), stored, ["ip", "time"])
+    admitted = events.where(in_window(wh.hot_window())).select(*EVENT_COLUMNS).checkpoint(eager=True)
+    # Only the days of new events, at most the window's, can hold their keys.
+    days = admitted.agg(F.collect_set(F.to_date("time"))).first()[0]
+    stored = wh.table("events_hot").where(day_partition_filter(sorted(days)))
+    new = (absent_rows(admitted, stored, ["ip", "time"])
            .select(*EVENT_COLUMNS, *partition_values("time")))
     if keep:
         new = new.checkpoint(eager=True)
@@ -85,11 +82,11 @@ def insert_profiles_if_absent(wh: Warehouse, first_days: DataFrame, ranges,
                               keep: bool = True) -> DataFrame | None:
     """Append profiles of addresses the profile table lacks; stored rows never change.
 
-    ``first_days`` holds (ip, register_day); the province is looked up only for
-    addresses that are new. ``ranges`` is the directory or a prepared
+    ``first_days`` holds (ip, register_day) and is stored once for the key check and
+    the write; the province is looked up only for addresses that are new. ``ranges`` is the directory or a prepared
     ``RegionDirectory``. With ``keep`` the appended rows are returned.
     """
-    new_days = absent_rows(first_days.select("ip", "register_day"), wh.table("profiles"), ["ip"])
+    new_days = absent_rows(first_days.select("ip", "register_day").checkpoint(eager=True), wh.table("profiles"), ["ip"])
     new = lookup_province(new_days, ranges).select(*PROFILE_COLUMNS)
     if keep:
         new = new.checkpoint(eager=True)

@@ -1,4 +1,4 @@
-"""Raw log records from Parquet or text files, or a message topic, batch or stream.
+"""Raw log records from Parquet files or a message topic, batch or stream.
 
 Every source yields ``seq BIGINT, value STRING, received_at TIMESTAMP``: the
 record's text is decoded unchanged (no trimming; carriage returns and null
@@ -39,22 +39,6 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(_stream_path(path)).select(*(columns or LINE_COLUMNS))
 
 
-def read_text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Plain text log files, one record per line.
-
-    Text files carry no capture sequence, so ``seq`` is a unique id that grows with
-    file and position, and ``received_at`` is the file's modification time. Lines
-    end at '\n' only, so a carriage return before it stays part of the text.
-    """
-    reader = (spark.readStream if stream else spark.read).option("lineSep", "\n")
-    df = reader.text(_stream_path(path) if stream else path)
-    return df.select(
-        F.monotonically_increasing_id().alias("seq"),
-        F.col("value"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-    )
-
-
 def decode_topic_records(records: DataFrame) -> DataFrame:
     """Kafka-shaped records (binary key and value, offset, timestamp) to log records."""
     return records.select(

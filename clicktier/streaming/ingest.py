@@ -50,11 +50,7 @@ class IngestBatch:
         insert_profiles_if_absent(self.wh, first_seen_days(valid), self.ranges, keep=False)
 
     def write_events(self, valid: DataFrame) -> None:
-        events = first_by_seq(valid, ["ip", "time"]).persist()
-        try:
-            insert_events_if_absent(self.wh, events, keep=False)
-        finally:
-            events.unpersist()
+        insert_events_if_absent(self.wh, first_by_seq(valid, ["ip", "time"]), keep=False)
 
     def write_diagnostics(self, checked: DataFrame, batch_id: int) -> None:
         (diagnostics_of(checked, self.wh.hot_window(), self.rules)

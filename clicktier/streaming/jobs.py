@@ -13,16 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktier.config import DEFAULT_RULES
-from clicktier.operators.parse import valid_events
-from clicktier.plans.warehouse import Warehouse, session_conf
+from clicktier.plans.warehouse import Warehouse
 from clicktier.schemas import HOT_COLUMNS
 from clicktier.session import work_area
 from clicktier.sources.lines import stream_lines
 from clicktier.sources.tables import InputTables
-from clicktier.streaming.ingest import IngestBatch, start_ingest
-from clicktier.streaming.sinks import (DailyCountSink, EnrichSink, ExpiringProfilesSink, FirstSeenSink,
-                                       FrequentVideoSink, profiles_with_expiry)
+from clicktier.streaming.backlog import BATCH_ROWS, replay
+from clicktier.streaming.ingest import IngestBatch
+from clicktier.streaming.sinks import DailyCountSink, EnrichSink, ExpiringProfilesSink, FirstSeenSink, FrequentVideoSink
 
 VIEW_BOUNDARY = dt.date(2024, 2, 1)
 
@@ -45,6 +43,11 @@ def run_sink(spark: SparkSession, source: str, sink, checkpoint: str,
     run_to_end(query)
 
 
+def run_backlog(spark: SparkSession, source: str, sink, area: str, batch_rows: int = BATCH_ROWS) -> int:
+    """Hand all records of ``source`` to a sink in seq order, in micro-batches of about ``batch_rows``; returns their number."""
+    return replay(spark, source, area, lambda folder: run_sink(spark, folder, sink, f"{area}/checkpoint"), batch_rows)
+
+
 def ingest_warehouse(spark: SparkSession, data_dir: str, area: str,
                      boundary: dt.date = VIEW_BOUNDARY) -> tuple[Warehouse, IngestBatch]:
     """A warehouse holding the folder's hot events and profiles, and its ingest sink."""
@@ -58,7 +61,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the hot tier and profiles (first write wins) with diagnostics; returns the hot table."""
     area = work_area(spark, "stream-ingest")
     wh, sink = ingest_warehouse(spark, data_dir, area)
-    run_to_end(start_ingest(spark, InputTables(spark, data_dir).path("log_lines"), sink, f"{area}/checkpoint"))
+    run_backlog(spark, InputTables(spark, data_dir).path("log_lines"), sink, area)
     return wh.table("events_hot").select(*HOT_COLUMNS)
 
 
@@ -67,29 +70,16 @@ def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     area = work_area(spark, "stream-first-seen")
     t = InputTables(spark, data_dir)
     sink = FirstSeenSink(spark, area, t.ip_ranges())
-    run_sink(spark, t.path("log_lines"), sink, f"{area}/checkpoint")
+    run_backlog(spark, t.path("log_lines"), sink, area)
     return sink.result()
 
 
-def run_expiring_profiles(spark: SparkSession, source: str, sink: ExpiringProfilesSink, checkpoint: str,
-                          ttl_ms: int) -> None:
-    """Run the expiring first-seen stream over ``source`` until it has read everything."""
-    events = valid_events(stream_lines(spark, source), DEFAULT_RULES)
-    # Without this setting an available-now query with processing-time timeouts keeps
-    # planning empty batches instead of stopping.
-    with session_conf(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        query = (profiles_with_expiry(events, ttl_ms).writeStream.foreachBatch(sink)
-                 .option("checkpointLocation", checkpoint).outputMode("append")
-                 .trigger(availableNow=True).start())
-        run_to_end(query)
-
-
 def stream_first_seen_ttl(spark: SparkSession, data_dir: str, ttl_ms: int = 3_600_000) -> DataFrame:
     """Profiles from the stream, forgetting an address an hour after it was last seen."""
     area = work_area(spark, "stream-first-seen-ttl")
     t = InputTables(spark, data_dir)
-    sink = ExpiringProfilesSink(spark, area, t.ip_ranges())
-    run_expiring_profiles(spark, t.path("log_lines"), sink, f"{area}/checkpoint", ttl_ms)
+    sink = ExpiringProfilesSink(spark, area, t.ip_ranges(), ttl_ms)
+    run_backlog(spark, t.path("log_lines"), sink, area)
     return sink.result()
 
 
@@ -98,7 +88,7 @@ def stream_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     area = work_area(spark, "stream-enriched")
     t = InputTables(spark, data_dir)
     sink = EnrichSink(spark, area, t.profiles())
-    run_sink(spark, t.path("log_lines"), sink, f"{area}/checkpoint")
+    run_backlog(spark, t.path("log_lines"), sink, area)
     return sink.result()
 
 
@@ -107,7 +97,7 @@ def stream_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     area = work_area(spark, "stream-daily-counts")
     t = InputTables(spark, data_dir)
     sink = DailyCountSink(spark, area)
-    run_sink(spark, t.path("log_lines"), sink, f"{area}/checkpoint")
+    run_backlog(spark, t.path("log_lines"), sink, area)
     return sink.result()
 
 
@@ -116,7 +106,7 @@ def stream_frequent_video(spark: SparkSession, data_dir: str, year: int = 2024)
     area = work_area(spark, "stream-frequent-video")
     t = InputTables(spark, data_dir)
     sink = FrequentVideoSink(spark, area, year)
-    run_sink(spark, t.path("log_lines"), sink, f"{area}/checkpoint")
+    run_backlog(spark, t.path("log_lines"), sink, area)
     return sink.result()
 
 

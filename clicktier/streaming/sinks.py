@@ -9,22 +9,21 @@ seq order).
 from __future__ import annotations
 
 import datetime as dt
-import time as _time
+import time
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clicktier import schemas
 from clicktier.config import DEFAULT_RULES, FREQUENT_VIDEO_THRESHOLD, VIDEO_TYPE, SiteRules
 from clicktier.functions.calendar import ntz
-from clicktier.operators.keys import first_by_seq, stored_keys_like
+from clicktier.operators.keys import absent_rows, first_by_seq, stored_keys_like
 from clicktier.operators.parse import valid_events
 from clicktier.operators.regions import RegionDirectory, lookup_province
 from clicktier.plans.ingest import first_seen_days
 from clicktier.schemas import ENRICHED_COLUMNS, PROFILE_COLUMNS
+from clicktier.sources.tables import read_if_present
 from clicktier.streaming.store import KeyedBatchStore
 
 EVENT_WITH_SEQ = T.StructType([T.StructField("seq", T.LongType())] + list(schemas.EVENT.fields))
@@ -154,58 +153,31 @@ class FrequentVideoSink(EventStoreSink):
 
 # ---- profiles with expiring state ------------------------------------------
 
-FIRST_SEEN_OUT = "ip STRING, register_day DATE, seq LONG"
-FIRST_SEEN_STATE = "touched LONG"
-
-
-def _first_seen_with_expiry(ttl_ms: int):
-    def touch(key, frames, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        for pdf in frames:
-            if pdf.empty:
-                continue
-            row = pdf.loc[pdf["seq"].idxmin()]
-            if best is None or row["seq"] < best["seq"]:
-                best = row
-        if best is None:
-            return
-        now = int(_time.time() * 1000)
-        # A timeout only fires for addresses without new rows; an address that
-        # returns after its lifetime is also treated as unseen.
-        expired = state.exists and now - int(state.get[0]) > ttl_ms
-        if not state.exists or expired:
-            yield pd.DataFrame({"ip": [key[0]], "register_day": [pd.Timestamp(best["time"]).date()],
-                                "seq": [int(best["seq"])]})
-        state.update((now,))
-        state.setTimeoutDuration(ttl_ms)
-    return touch
-
-
-def profiles_with_expiry(events: DataFrame, ttl_ms: int = 3_600_000) -> DataFrame:
-    """Emit a profile when an address's state is absent; state expires ``ttl_ms`` after
-    the address was last seen, and a later event emits the address again.
-
-    Only (ip, seq, time) reach Python, in Arrow batches; each address's rows
-    arrive as an iterator of chunks, so a hot address never sits in memory whole.
-    """
-    return (events.select("ip", "seq", "time").groupBy("ip")
-            .applyInPandasWithState(_first_seen_with_expiry(ttl_ms), FIRST_SEEN_OUT, FIRST_SEEN_STATE,
-                                    "append", GroupStateTimeout.ProcessingTimeTimeout))
-
-
 class ExpiringProfilesSink:
-    """Adds the province to profiles emitted by ``profiles_with_expiry`` and stores them by batch."""
+    """Emits a profile when an address was not seen for ``ttl_ms``, from its lowest-seq event of the batch.
+
+    Each batch stores its addresses under the time it ran, which renews them. Only
+    batches within the lifetime are looked up, so what is read stays bounded. An
+    address's rows are aggregated before they are compared, however many there are.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, ranges: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, ranges: DataFrame, ttl_ms: int = 3_600_000,
+                 rules: SiteRules = DEFAULT_RULES):
+        self.spark, self.seen, self.ttl_ms, self.rules = spark, f"{path}/seen", ttl_ms, rules
         self.ranges = RegionDirectory(ranges)
-        self.out = KeyedBatchStore(spark, f"{path}/profiles", ["ip", "seq"],
-                                   T.StructType(list(schemas.PROFILE.fields) + [T.StructField("seq", T.LongType())]))
+        self.out = KeyedBatchStore(spark, f"{path}/profiles", ["ip"], schemas.PROFILE)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.out.put(lookup_province(batch, self.ranges).select(*PROFILE_COLUMNS, "seq"), batch_id)
+        now = int(time.time() * 1000)
+        first = first_seen_days(valid_events(batch, self.rules)).checkpoint(eager=True)
+        seen = read_if_present(self.spark, self.seen, "ip STRING, touched LONG, batch_id LONG")
+        new = first
+        if seen is not None:
+            # A replayed batch must not see what its first attempt stored.
+            alive = seen.where((F.col("touched") >= now - self.ttl_ms) & (F.col("batch_id") < batch_id))
+            new = absent_rows(first, alive, ["ip"])
+        self.out.put(lookup_province(new, self.ranges).select(*PROFILE_COLUMNS), batch_id)
+        first.select("ip").write.mode("overwrite").parquet(f"{self.seen}/touched={now}/batch_id={batch_id}")
 
     def result(self) -> DataFrame:
         return self.out.read().select(*PROFILE_COLUMNS)

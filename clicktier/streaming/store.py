@@ -40,19 +40,14 @@ class KeyedBatchStore:
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the rows whose key no earlier batch stored.
 
-        ``rows`` holds one row per key. One aggregate gives their number (which
-        decides the broadcast of the keys) and, for event stores, the days they
-        fall in; the days of a batch are bounded by its calendar span.
+        ``rows`` holds one row per key and is stored once for the key check. For event
+        stores, only the days of the batch are compared, which its calendar span bounds.
         """
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*self.schema.names).checkpoint(eager=True)
         earlier = self.read().where(F.col("batch_id") < batch_id)
         if self.day_of:
-            stats = rows.agg(F.count(F.lit(1)).alias("n"),
-                             F.collect_set(F.to_date(self.day_of)).alias("days")).collect()[0]
-            days = list(stats["days"])
+            days = rows.agg(F.collect_set(F.to_date(self.day_of))).first()[0]
             earlier = earlier.where(F.col("day").isin(days) if days else F.lit(False))
-        else:
-            stats = {"n": rows.count()}
         new = absent_rows(rows, earlier, self.key).checkpoint(eager=True)
         self.put(new, batch_id)
         return new

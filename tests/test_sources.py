@@ -7,7 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from clicktier.plans import jobs
-from clicktier.sources.lines import decode_topic_records, read_lines, read_text_lines
+from clicktier.session import work_area
+from clicktier.sources.lines import decode_topic_records, read_lines
+from clicktier.sources.text_files import import_text_stream, numbered_lines, read_text_lines, text_lines
 from clicktier.sources.topic import topic_records
 
 
@@ -18,15 +20,41 @@ def test_parquet_lines_keep_text_unchanged(spark, sample_dir):
     assert lines.where(F.col("value").isNull()).count() == raw.where(F.col("value").isNull()).count()
 
 
-def test_text_lines_round_trip(spark):
-    # Made-up lines for the test, including a carriage return and a doubled blank.
-    values = ["198.51.100.1 - - [2024-03-05 08:15:00] a", "198.51.100.2  - - x\r", "203.0.113.9 y"]
+def text_folder(files):
+    """Made-up log files, one folder per host."""
     folder = tempfile.mkdtemp(prefix="text-lines-", dir="/tmp")
-    with open(os.path.join(folder, "part.log"), "w", newline="") as f:
-        f.write("\n".join(values))
-    got = read_text_lines(spark, folder).orderBy("seq").collect()
-    assert [r.value for r in got] == values
-    assert len({r.seq for r in got}) == len(values)
+    for name, content in files.items():
+        os.makedirs(os.path.join(folder, os.path.dirname(name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w", newline="", encoding="utf-8") as f:
+            f.write(content)
+    return folder
+
+
+def test_text_lines_follow_file_order(spark):
+    values = ["198.51.100.1 - - [2024-03-05 08:15:00] a", "198.51.100.2  - - x\r", "", "203.0.113.9 y"]
+    more = [f"line {k} é{'x' * (k % 50)}" for k in range(5000)]
+    folder = text_folder({"a.log": "\n".join(values), "b.log": "\n".join(more) + "\n", "c.log": "last"})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Blocks of a few lines, read by different tasks, with several files in one task.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        got = read_text_lines(spark, folder).orderBy("seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r.value for r in got] == [*values, *more, "last"] and [r.seq for r in got] == list(range(1, len(got) + 1))
+
+
+def test_streamed_text_has_the_same_numbers(spark):
+    folder = text_folder({"host=a/1.log": "x\r\n\ny\rz\n", "host=b/1.log": "x\nx\n", "host=b/2.log": ""})
+    columns = ["host", "line_number", "value"]
+    whole = numbered_lines(text_lines(spark, folder), work_area(spark, "text")).select(*columns)
+    want = [("a", 1, "x"), ("a", 2, ""), ("a", 3, "y"), ("a", 4, "z"), ("b", 1, "x"), ("b", 2, "x")]
+    assert sorted(map(tuple, whole.collect())) == want
+    store = work_area(spark, "text-stream")
+    assert sorted(map(tuple, import_text_stream(spark, folder, store, files_per_batch=1).select(*columns).collect())) == want
+    with open(os.path.join(folder, "host=a", "2.log"), "w") as f:
+        f.write("later")
+    assert sorted(map(tuple, import_text_stream(spark, folder, store).select(*columns).collect())) == sorted([*want, ("a", 1, "later")])
 
 
 def test_topic_records_round_trip(spark, sample_dir):

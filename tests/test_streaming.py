@@ -76,11 +76,36 @@ def test_stream_side_jobs_do_not_depend_on_batches(spark, sample_dir):
 
 
 def _expiring_run(spark, source, area, ranges, ttl_ms):
-    sink = ExpiringProfilesSink(spark, area, ranges)
-    stream_jobs.run_expiring_profiles(spark, source, sink, f"{area}/checkpoint", ttl_ms)
+    sink = ExpiringProfilesSink(spark, area, ranges, ttl_ms)
+    run_sink(spark, source, sink, f"{area}/checkpoint")
     return sink
 
 
+def test_backlog_in_several_micro_batches_equals_one(spark, sample_dir):
+    """The copies are dealt over files in no order of seq."""
+    t = InputTables(spark, sample_dir)
+    source = work_area(spark, "shuffled") + "/log"
+    t.log_lines().repartition(5).write.parquet(source)
+    wh, ingest_sink = stream_jobs.ingest_warehouse(spark, sample_dir, work_area(spark, "paced"))
+    assert stream_jobs.run_backlog(spark, source, ingest_sink, work_area(spark, "paced-log"), batch_rows=400) > 2
+    assert rows(wh.table("events_hot").select(*HOT_COLUMNS).collect()) == rows(stream_jobs.stream_ingest(spark, sample_dir).collect())
+    area = work_area(spark, "paced-profiles")
+    sink = FirstSeenSink(spark, area, t.ip_ranges())
+    assert stream_jobs.run_backlog(spark, source, sink, area, batch_rows=400) > 2
+    assert rows(sink.result().collect()) == rows(stream_jobs.stream_first_seen(spark, sample_dir).collect())
+
+
+def test_replayed_batch_emits_the_same_profiles(spark, sample_dir):
+    t = InputTables(spark, sample_dir)
+    sink = ExpiringProfilesSink(spark, work_area(spark, "ttl-replay"), t.ip_ranges())
+    sink(t.log_lines(), 0)
+    first = rows(sink.result().collect())
+    sink(t.log_lines(), 0)
+    assert rows(sink.result().collect()) == first
+    sink(t.log_lines(), 1)
+    assert rows(sink.result().collect()) == first
+
+
 def test_expiring_state_emits_again_after_ttl(spark, sample_dir):
     """An address seen again after its state's lifetime is emitted again; within it, never."""
     lines = InputTables(spark, sample_dir).log_lines()
