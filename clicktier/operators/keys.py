@@ -9,6 +9,8 @@ aggregation, so a hot address does not gather its rows in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +48,15 @@ def absent_rows(new_rows: DataFrame, stored: DataFrame, key: list[str]) -> DataF
     return new_rows.join(stored_keys_like(stored, new_rows, key), key, "left_anti")
 
 
-def day_partition_filter(days: list[dt.date]):
+class Day(NamedTuple):
+    """A day partition, which may be no day of the calendar."""
+
+    year: int
+    month: int
+    day: int
+
+
+def day_partition_filter(days: Iterable[dt.date | Day]):
     """A predicate on (year, month, day) partition columns selecting any number of ``days``."""
-    return F.make_date("year", "month", "day").isin(list(days)) if days else F.lit(False)
+    names = [f"{d.year}-{d.month}-{d.day}" for d in days]
+    return F.concat_ws("-", "year", "month", "day").isin(names) if names else F.lit(False)

@@ -4,7 +4,7 @@ A range condition alone plans as a nested-loop join. Each range is split into
 the /16 address buckets it covers, so the lookup becomes an equi-join on the
 bucket plus a range check. The directory's bucket count is bounded by the
 address space (65,536 buckets plus one per range for non-overlapping ranges);
-it is measured before it is broadcast, and shuffled instead when it is larger.
+Spark broadcasts the directory if it measures small enough.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from clicktier.functions.address import (ADDRESS_SPACE_END, address_bucket, ip_number,
                                          province)
 
-DIRECTORY_BROADCAST_LIMIT = 1_000_000
-
 
 def usable_ranges(ranges: DataFrame) -> DataFrame:
     """Ranges that can match an address: ordered ends inside the IPv4 space."""
@@ -31,27 +29,12 @@ def bucketed_directory(ranges: DataFrame) -> DataFrame:
                     .alias("bucket")))
 
 
-class RegionDirectory:
-    """The bucketed directory, measured once; reuse it across lookups (e.g. micro-batches).
-
-    It is cached, so a lost executor only means recomputing it from the ranges.
-    """
-
-    def __init__(self, ranges: DataFrame):
-        self.table = bucketed_directory(ranges).cache()
-        self.rows = self.table.count()
-
-    def join_side(self) -> DataFrame:
-        return F.broadcast(self.table) if self.rows <= DIRECTORY_BROADCAST_LIMIT else self.table
-
-
-def lookup_province(rows: DataFrame, ranges: DataFrame | RegionDirectory, ip_col: str = "ip") -> DataFrame:
+def lookup_province(rows: DataFrame, ranges: DataFrame, ip_col: str = "ip") -> DataFrame:
     """Add ``ip_number`` and ``city`` (the province, '' when unknown) to ``rows``.
 
     Call it on distinct addresses: the lookup then runs once per visitor, not per event.
     """
-    directory = ranges if isinstance(ranges, RegionDirectory) else RegionDirectory(ranges)
-    d = directory.join_side().alias("_d")
+    d = bucketed_directory(ranges).alias("_d")
     probe = rows.withColumn("ip_number", ip_number(ip_col)).withColumn(
         "_bucket", address_bucket("ip_number"))
     cond = ((F.col("_bucket") == F.col("_d.bucket"))

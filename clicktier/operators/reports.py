@@ -87,15 +87,17 @@ def top_content_by_visits(events: DataFrame, top: int = 10,
                     "cms_id", "visits"))
 
 
-def province_visitor_counts(enriched: DataFrame) -> DataFrame:
-    return enriched.groupBy("city").agg(F.count_distinct("ip").alias("visitors"),
-                                        F.count(F.lit(1)).alias("events"))
+def province_visitor_counts(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Visitors and events per province; events are counted per visitor before profiles are joined."""
+    per_visitor = events.groupBy("ip").agg(F.count("*").alias("n"))
+    return per_visitor.join(profiles, "ip").groupBy("city").agg(F.count("*").alias("visitors"), F.sum("n").alias("events"))
 
 
-def province_content_rollup(enriched: DataFrame) -> DataFrame:
-    """Events and traffic per (province, type), per province, and overall."""
-    rolled = enriched.rollup("city", "cms_type").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("traffic").cast("bigint").alias("traffic"),
+def province_content_rollup(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Events and traffic per (province, type), per province, and overall, summed per visitor before profiles are joined."""
+    per_visitor = events.groupBy("ip", "cms_type").agg(F.count("*").alias("n"), F.sum("traffic").alias("sent"))
+    rolled = per_visitor.join(profiles, "ip").rollup("city", "cms_type").agg(
+        F.sum("n").alias("events"), F.sum("sent").cast("bigint").alias("traffic"),
         F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, F.lit("city_type"))
              .when(F.col("_gid") == 1, F.lit("city")).otherwise(F.lit("all")))
@@ -149,13 +151,12 @@ def unknown_content_types(events: DataFrame,
 
 def profile_coverage_report(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per day: events, and events and addresses that no profile covers."""
-    known = profiles.select("ip", F.lit(True).alias("_known"))
-    flagged = events.select("ip", "time").join(known, "ip", "left")
+    per_visitor = events.groupBy(F.to_date("time").alias("day"), "ip").agg(F.count("*").alias("n"))
+    flagged = per_visitor.join(profiles.select("ip", F.lit(True).alias("_known")), "ip", "left")
     missing = F.col("_known").isNull()
-    return (flagged.groupBy(F.to_date("time").alias("day"))
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.count(F.when(missing, 1)).alias("events_without_profile"),
-                 F.count_distinct(F.when(missing, F.col("ip"))).alias("addresses_without_profile")))
+    return flagged.groupBy("day").agg(
+        F.sum("n").alias("events"), F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("events_without_profile"),
+        F.count_if(missing).alias("addresses_without_profile"))
 
 
 def partition_consistency_check(cold: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktier.config import as_date
 from clicktier.functions.calendar import (ntz, partition_before, partition_matches_time,
                                           partition_on_or_after)
 from clicktier.schemas import ENRICHED_COLUMNS, EVENT_COLUMNS
@@ -46,8 +47,10 @@ def event_view(hot: DataFrame, cold: DataFrame, boundary: dt.date, start: dt.dat
     """
     hot, cold = time_range(hot, start, end), time_range(cold, start, end)
     if start is not None:
-        first = start.date() if isinstance(start, dt.datetime) else start
-        cold = cold.where(partition_on_or_after(first))
+        cold = cold.where(partition_on_or_after(as_date(start)))
+    if end is not None:
+        # An end within a day still needs that day.
+        cold = cold.where(partition_before(as_date(end) + dt.timedelta(days=1)))
     return hot_part(hot, boundary).unionByName(cold_part(cold, boundary))
 
 

@@ -83,8 +83,7 @@ def insert_profiles_if_absent(wh: Warehouse, first_days: DataFrame, ranges,
     """Append profiles of addresses the profile table lacks; stored rows never change.
 
     ``first_days`` holds (ip, register_day) and is stored once for the key check and
-    the write; the province is looked up only for addresses that are new. ``ranges`` is the directory or a prepared
-    ``RegionDirectory``. With ``keep`` the appended rows are returned.
+    the write; the province is looked up only for addresses that are new. With ``keep`` the appended rows are returned.
     """
     new_days = absent_rows(first_days.select("ip", "register_day").checkpoint(eager=True), wh.table("profiles"), ["ip"])
     new = lookup_province(new_days, ranges).select(*PROFILE_COLUMNS)

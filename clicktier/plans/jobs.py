@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktier.config import DEFAULT_RULES, TierWindow, add_months
-from clicktier.operators import behaviour, diagnostics, parse, regions, reports, reshape, tags, views
+from clicktier.operators import behaviour, diagnostics, next_steps, parse, regions, reports, reshape, service, tags, views
 from clicktier.operators.keys import first_by_seq, hot_range_admission
-from clicktier.plans import ingest, tiering
+from clicktier.plans import ingest, recovery, tiering
 from clicktier.plans.warehouse import Warehouse
 from clicktier.schemas import EVENT_COLUMNS, HOT_COLUMNS, PROFILE_COLUMNS
 from clicktier.session import work_area
@@ -197,6 +197,19 @@ def insert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("profiles")
 
 
+def recover_refused_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save valid events outside the hot tier's window: late ones in the cold tier, early ones until their month opens."""
+    wh = _warehouse(spark, data_dir, "recovery", hot=False, profiles=False)
+    return recovery.recover_refused(wh, ingest.first_events(_tables(spark, data_dir).log_lines()))
+
+
+def repair_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add lost profiles, correct first days that are too late, and refresh provinces; returns the profile table."""
+    wh = _warehouse(spark, data_dir, "profile-repair")
+    recovery.repair_profiles(wh, _tables(spark, data_dir).ip_ranges())
+    return wh.table("profiles")
+
+
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the warehouse tables and views; returns their columns."""
     return _warehouse(spark, data_dir, "warehouse").describe()
@@ -294,7 +307,7 @@ def _tag_range(wh: Warehouse, table: str, first: dt.date, last: dt.date) -> Data
 
 def _members_around(spark: SparkSession, data_dir: str, run_date: dt.date) -> DataFrame:
     prev = run_date - dt.timedelta(days=1)
-    view = _view(spark, data_dir)
+    view = _view(spark, data_dir, start=dt.date(prev.year, 1, 1), end=run_date)
     profiles = _tables(spark, data_dir).profiles()
     video = tags.frequent_video_over_range(view, prev, run_date).withColumn("tag", F.lit("frequent_video"))
     new = tags.new_visitors_over_range(profiles, prev, run_date).withColumn("tag", F.lit("new_visitors"))
@@ -322,7 +335,9 @@ def visit_counts(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DAT
 
 def archive_month(spark: SparkSession, data_dir: str, month_end: dt.date = MOVE_TO) -> DataFrame:
     """Append last month's hot events to the cold tier without duplicating keys."""
-    wh = _warehouse(spark, data_dir, "archive", profiles=False)
+    t, first = _tables(spark, data_dir), add_months(month_end, -1)
+    wh = Warehouse.create(spark, work_area(spark, "archive"), VIEW_BOUNDARY)
+    wh.load(hot=views.time_range(t.hot_events(), first, month_end), cold=views.time_range(t.cold_events(), first, month_end))
     return tiering.archive_month(wh, month_end)
 
 
@@ -354,7 +369,8 @@ def roll_month_catch_up(spark: SparkSession, data_dir: str, target: dt.date = dt
 
 def partition_stats(spark: SparkSession, data_dir: str, month: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
     """Row statistics of the cold partitions of one month, kept in the catalog."""
-    wh = _warehouse(spark, data_dir, "stats", hot=False, profiles=False)
+    wh = Warehouse.create(spark, work_area(spark, "stats"), VIEW_BOUNDARY)
+    wh.load(cold=_tables(spark, data_dir).cold_events().where((F.col("year") == month.year) & (F.col("month") == month.month)))
     return tiering.partition_stats(wh, month)
 
 
@@ -379,6 +395,18 @@ def cold_tier_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("events_cold")
 
 
+# ---- service reports -----------------------------------------------------------
+
+def uploader_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of arrival lag per edge host and arrival day."""
+    return service.uploader_lateness(_tables(spark, data_dir).log_lines())
+
+
+def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily requests, errors and slow responses per requested path."""
+    return service.endpoint_health(_tables(spark, data_dir).log_lines())
+
+
 # ---- reports over the event view ---------------------------------------------
 
 def daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,6 +429,11 @@ def daily_traffic_by_content_type(spark: SparkSession, data_dir: str) -> DataFra
     return reports.daily_traffic_by_content_type(_view(spark, data_dir))
 
 
+def content_next_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each content item, the ten items visitors most often open next."""
+    return next_steps.content_next_steps(_view(spark, data_dir))
+
+
 def monthly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct visitors per month."""
     return reports.monthly_event_counts(_view(spark, data_dir))
@@ -413,12 +446,12 @@ def top_content_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_visitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors and events per province of the visitor profile."""
-    return reports.province_visitor_counts(enriched_events(spark, data_dir))
+    return reports.province_visitor_counts(_view(spark, data_dir), _tables(spark, data_dir).profiles())
 
 
 def province_content_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and traffic by province and type, with subtotals and a total."""
-    return reports.province_content_rollup(enriched_events(spark, data_dir))
+    return reports.province_content_rollup(_view(spark, data_dir), _tables(spark, data_dir).profiles())
 
 
 def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,11 +506,12 @@ def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_traffic_forecast(spark: SparkSession, data_dir: str, last_day: dt.date = dt.date(2024, 3, 14)) -> DataFrame:
     """Forecast of daily events per content type for the next week."""
-    return behaviour.daily_traffic_forecast(_view(spark, data_dir), last_day)
+    history = _view(spark, data_dir, start=last_day - dt.timedelta(days=27), end=last_day + dt.timedelta(days=1))
+    return behaviour.daily_traffic_forecast(history, last_day, history_days=28)
 
 
 def frequent_video_propensity(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """Likelihood that each visitor reaches the video threshold by year end."""
-    return behaviour.frequent_video_propensity(_view(spark, data_dir), as_of)
+    return behaviour.frequent_video_propensity(_ytd(spark, data_dir, as_of), as_of)
 
 

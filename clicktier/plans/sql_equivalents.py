@@ -614,3 +614,63 @@ SELECT reason, CAST(row_number() OVER (PARTITION BY reason ORDER BY lines DESC,
        path, lines
 FROM counted
 """
+
+RECOVER_REFUSED_SQL = _with(VALID_EVENTS_CTE) + """
+SELECT url, cms_type, cms_id, traffic, ip, time,
+       CASE WHEN time < TIMESTAMP '2024-02-01 00:00:00' THEN 'cold' ELSE 'waiting' END AS destination
+FROM first_events e
+WHERE time >= TIMESTAMP '2024-04-01 00:00:00' OR time < TIMESTAMP '2024-02-01 00:00:00'
+  AND NOT EXISTS (SELECT 1 FROM cold_events c WHERE c.ip = e.ip AND c.time = e.time)
+"""
+
+REPAIR_PROFILES_SQL = _with(EVENT_VIEW_CTE, """
+first_days AS (SELECT ip, CAST(min(time) AS DATE) AS first_day FROM event_view GROUP BY ip),
+days AS (SELECT ip, least(register_day, first_day) AS register_day FROM profiles FULL JOIN first_days USING (ip)),
+addresses AS (SELECT ip FROM days)""", REGION_CTE) + """
+SELECT ip, city, register_day FROM days JOIN located USING (ip)
+"""
+
+NEXT_STEPS_SQL = _with(EVENT_VIEW_CTE, """
+visits AS (
+  SELECT DISTINCT ip, time, cms_type, cms_id FROM event_view
+  WHERE cms_type IN ('video', 'code', 'learn', 'article') AND cms_id <> -1),
+moves AS (
+  SELECT time, cms_type, cms_id, lead(time) OVER w AS next_time, lead(cms_type) OVER w AS next_type, lead(cms_id) OVER w AS next_id
+  FROM visits WINDOW w AS (PARTITION BY ip ORDER BY time, cms_type, cms_id)),
+counted AS (
+  SELECT cms_type, cms_id, next_type, next_id, count(*) AS steps FROM moves
+  WHERE epoch(next_time) - epoch(time) <= 1800 AND (cms_type <> next_type OR cms_id <> next_id)
+  GROUP BY ALL)""") + """
+SELECT cms_type, cms_id, row_number() OVER (
+         PARTITION BY cms_type, cms_id ORDER BY steps DESC, next_type, next_id)::INT AS rank, next_type, next_id, steps
+FROM counted QUALIFY rank <= 10
+"""
+
+UPLOADER_LATENESS_SQL = _with(VALID_EVENTS_CTE, """
+lags AS (
+  SELECT DISTINCT v.seq, l.uploader, CAST(timezone('UTC', l.received_at) AS DATE) AS received_day,
+         (floor(epoch(l.received_at)) - epoch(v.time))::BIGINT AS lag
+  FROM valid v JOIN log_lines l USING (seq))""") + """
+SELECT uploader, received_day, count(*) AS events,
+       quantile_disc(lag, 0.5) AS median_lag, quantile_disc(lag, 0.95) AS p95_lag
+FROM lags GROUP BY uploader, received_day
+"""
+
+ENDPOINT_HEALTH_SQL = r"""
+WITH texts AS (
+  SELECT DISTINCT seq, CAST(timezone('UTC', received_at) AS DATE) AS received_day, regexp_replace(value, '\r\z', '') AS text
+  FROM log_lines WHERE value IS NOT NULL),
+requests AS (
+  SELECT received_day, string_split(text, '"')[2] AS request, string_split(text, '"')[3] AS rest, string_split(text, ' ')[-1] AS token
+  FROM texts WHERE len(string_split(text, '"')) >= 3),
+parts AS (
+  SELECT received_day, string_split(request, ' ') AS p, string_split(rest, ' ')[2] AS status,
+         CASE WHEN regexp_full_match(token, '[0-9]+\.[0-9]+') THEN token::DOUBLE END AS seconds
+  FROM requests WHERE rest LIKE ' %'),
+good AS (
+  SELECT * FROM parts WHERE len(p) = 3 AND p[1] <> '' AND p[2] <> '' AND p[3] <> '' AND regexp_full_match(status, '[0-9]{3}'))
+SELECT received_day, p[1] AS method, string_split(p[2], '?')[1] AS path, count(*) AS requests,
+       count(*) FILTER (status::INT BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (status::INT BETWEEN 500 AND 599) AS server_errors, quantile_disc(seconds, 0.95) AS p95_seconds
+FROM good GROUP BY ALL
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clicktier.config import add_months, as_date
 from clicktier.functions.calendar import (ntz, partition_before, partition_matches_time,
                                           partition_on_or_after, partition_values)
-from clicktier.operators.keys import day_partition_filter
+from clicktier.operators.keys import Day, day_partition_filter
 from clicktier.plans.warehouse import STORED_EVENT_COLUMNS, Warehouse
 from clicktier.schemas import EVENT_COLUMNS
 
@@ -159,7 +159,7 @@ def repair_cold_tier(wh: Warehouse) -> DataFrame:
     affected = (bad_rows.select("year", "month", "day")
                 .unionByName(bad_rows.select(*partition_values("time")))
                 .distinct().collect())
-    days = sorted({dt.date(r[0], r[1], r[2]) for r in affected})
+    days = sorted({Day(*r) for r in affected})
     if not days:
         return cold.select(*STORED_EVENT_COLUMNS).limit(0)
     candidates = cold.where(day_partition_filter(days))

@@ -131,7 +131,24 @@ class Warehouse:
         for name, (columns, parts) in TABLE_DDL.items():
             partitioned = f" PARTITIONED BY ({parts})" if parts else ""
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(name)} ({columns}) USING parquet"
-                           f"{partitioned} LOCATION '{self.root}/{name}'")
+                           f"{partitioned} LOCATION '{self._location(name)}'")
+
+    def _location(self, name: str) -> str:
+        """The folder that holds a table: its own, or the one that last replaced it."""
+        return f"{self.root}/{self._stored_value(f'{name}_folder') or name}"
+
+    def replace_table(self, name: str, rows: DataFrame) -> None:
+        """Replace an unpartitioned table as a whole.
+
+        The rows go to a new folder, and the table moves there only when they are
+        complete. A run that fails on the way leaves the table as it was; ``rows``
+        may be read from the table itself. The old folder stays until it is cleaned up.
+        """
+        folder = f"{name}-{uuid.uuid4().hex[:10]}"
+        rows.write.parquet(f"{self.root}/{folder}")
+        self._store_value(f"{name}_folder", folder)
+        self.spark.sql(f"ALTER TABLE {self.name(name)} SET LOCATION '{self.root}/{folder}'")
+        self.refresh(name)
 
     def _empty(self, name: str) -> None:
         columns, parts = TABLE_DDL[name]
@@ -144,10 +161,13 @@ class Warehouse:
     def _state_path(self, key: str) -> str:
         return f"{self.root}/_state/{key}"
 
-    def _write_state(self, key: str, day: dt.date) -> None:
-        row = [(dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f"), day.isoformat())]
+    def _store_value(self, key: str, value: str) -> None:
+        row = [(dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f"), value)]
         (self.spark.createDataFrame(row, "written STRING, value STRING").coalesce(1)
          .write.mode("append").json(self._state_path(key)))
+
+    def _write_state(self, key: str, day: dt.date) -> None:
+        self._store_value(key, day.isoformat())
         self._state[key] = day
 
     def _read_state(self, key: str) -> dt.date | None:
@@ -156,13 +176,14 @@ class Warehouse:
             self._state[key] = self._load_state(key)
         return self._state[key]
 
-    def _load_state(self, key: str) -> dt.date | None:
+    def _stored_value(self, key: str) -> str | None:
+        """The latest value stored under a key."""
         from clicktier.sources.tables import read_if_present
         stored = read_if_present(self.spark, self._state_path(key), "written STRING, value STRING", "json")
-        if stored is None:
-            return None
-        rows = stored.agg(F.max_by("value", "written").alias("v")).collect()
-        value = rows[0]["v"] if rows else None
+        return None if stored is None else stored.agg(F.max_by("value", "written")).first()[0]
+
+    def _load_state(self, key: str) -> dt.date | None:
+        value = self._stored_value(key)
         return dt.date.fromisoformat(value) if value else None
 
     def boundary(self) -> dt.date:

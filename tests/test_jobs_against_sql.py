@@ -64,6 +64,11 @@ CASES = [
     (jobs.sessions, sql.SESSIONS_SQL),
     (jobs.visit_streaks, sql.STREAKS_SQL),
     (jobs.weekly_cohort_retention, sql.COHORT_RETENTION_SQL),
+    (jobs.recover_refused_events, sql.RECOVER_REFUSED_SQL),
+    (jobs.repair_profiles, sql.REPAIR_PROFILES_SQL),
+    (jobs.content_next_steps, sql.NEXT_STEPS_SQL),
+    (jobs.uploader_lateness, sql.UPLOADER_LATENESS_SQL),
+    (jobs.endpoint_health, sql.ENDPOINT_HEALTH_SQL),
     (stream_jobs.stream_log_records, sql.LOG_RECORDS_SQL),
     (stream_jobs.stream_ingest, sql.STREAM_INGEST_SQL),
     (stream_jobs.stream_first_seen, sql.FIRST_SEEN_SQL),
