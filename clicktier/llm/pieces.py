@@ -27,7 +27,7 @@ SEGMENT = regex.compile(rf"\n[^{BLANK}\n]*|{BLANK}+[^{BLANK}\n]*")
 SHORT = 64
 FIRST_CHARACTER = 1 << 20
 # Segments remembered and bytes of text encoded at once, which bound a worker's memory.
-REMEMBERED, BLOCK_BYTES = 200_000, 1 << 20
+REMEMBERED, BLOCK_BYTES = 600_000, 1 << 20
 MODEL = "piece_bpe_32k.model"
 
 
