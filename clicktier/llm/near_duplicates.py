@@ -166,17 +166,18 @@ def paired(pairs: DataFrame) -> DataFrame:
 
 
 def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row of each document in ``ids``.
+    """One row of each document in ``ids``, which holds every id once.
 
     A bitmap of the ids' hashes, 8 MB whatever their number, drops most other
-    documents before texts are shuffled to the ids.
+    documents before texts are shuffled to the ids. The last join is no semi join,
+    since Spark would run that one before the bitmap.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     part, bit = F.floor(slot / PART_BITS), slot % PART_BITS
     bits = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
     able = docs.withColumn("part", part).join(F.broadcast(bits), "part").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
-    return able.drop("part", "bits").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return able.drop("part", "bits").join(ids, "doc_id").dropDuplicates(["doc_id"])
 
 
 def with_sides(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
