@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from clicktier.config import DEFAULT_RULES, TierWindow, add_months
 from clicktier.operators import behaviour, diagnostics, next_steps, parse, regions, reports, reshape, service, tags, views
-from clicktier.operators.keys import first_by_seq, hot_range_admission
+from clicktier.operators.keys import hot_range_admission
 from clicktier.plans import ingest, recovery, tiering
 from clicktier.plans.warehouse import Warehouse
-from clicktier.schemas import EVENT_COLUMNS, HOT_COLUMNS, PROFILE_COLUMNS
+from clicktier.schemas import HOT_COLUMNS, PROFILE_COLUMNS
 from clicktier.session import work_area
 from clicktier.sources.lines import read_lines
 from clicktier.sources.tables import InputTables
