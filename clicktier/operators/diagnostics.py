@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from clicktier.config import DEFAULT_RULES, SiteRules, TierWindow
 from clicktier.functions.calendar import utc_date
+from clicktier.functions.url import url_path
 from clicktier.operators.keys import in_window
 from clicktier.operators.parse import BAD_ID, DROP_REASONS, REFUSED, SHORT_PATH, UNKNOWN_TYPE, checked_lines
+from clicktier.operators.ranks import ranked
 
 
 def _entry(name: str, dropped: bool, cond):
@@ -32,8 +34,8 @@ def ingest_diagnostics(lines: DataFrame, window: TierWindow | None,
 
 
 def diagnostics_of(checked: DataFrame, window: TierWindow | None,
-                   rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """``ingest_diagnostics`` from already checked records (see ``checked_lines``)."""
+                   rules: SiteRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``ingest_diagnostics`` from already checked records (see ``checked_lines``), with the columns to ``keep``."""
     valid = F.col("reason").isNull()
     two_parts = F.col("path_parts") >= 2
     candidates = [
@@ -45,8 +47,8 @@ def diagnostics_of(checked: DataFrame, window: TierWindow | None,
     if window is not None:
         candidates.append(_entry(REFUSED, True, valid & ~in_window(window)))
     entries = F.array_compact(F.array(*candidates))
-    return (checked.select("seq", "value", F.explode(entries).alias("e"))
-            .select("seq", "value", F.col("e.reason").alias("reason"), F.col("e.dropped").alias("dropped"))
+    return (checked.select("seq", "value", *keep, F.explode(entries).alias("e"))
+            .select("seq", "value", F.col("e.reason").alias("reason"), F.col("e.dropped").alias("dropped"), *keep)
             .distinct())
 
 
@@ -90,13 +92,6 @@ def uploader_quality_report(lines: DataFrame, rules: SiteRules = DEFAULT_RULES)
 def referer_path_errors(lines: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Referer paths of valid events that the content rules cannot classify, per warning,
     with the number of distinct records, ranked within each warning (most first)."""
-    from pyspark.sql import Window
-    from clicktier.functions.url import url_path
-    checked = checked_lines(lines, rules)
-    flagged = diagnostics_of(checked, None, rules).where(~F.col("dropped"))
-    events = checked.where(F.col("reason").isNull()).select("seq", "url")
-    paths = (flagged.select("seq", "reason").distinct().join(events.distinct(), "seq")
-             .groupBy("reason", url_path("url").alias("path"))
-             .agg(F.count_distinct("seq").alias("lines")))
-    w = Window.partitionBy("reason").orderBy(F.col("lines").desc(), F.col("path"))
-    return paths.select("reason", F.row_number().over(w).alias("rank"), "path", "lines")
+    flagged = diagnostics_of(checked_lines(lines, rules), None, rules, keep=("url",)).where(~F.col("dropped"))
+    paths = flagged.groupBy("reason", url_path("url").alias("path")).agg(F.count_distinct("seq").alias("lines"))
+    return ranked(paths, "reason", [F.desc("lines"), F.col("path")]).select("reason", "rank", "path", "lines")

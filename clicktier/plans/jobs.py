@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktier.config import DEFAULT_RULES, TierWindow, add_months
-from clicktier.operators import behaviour, diagnostics, next_steps, parse, regions, reports, reshape, service, tags, views
+from clicktier.operators import (audience, behaviour, diagnostics, next_steps, parse, recommendations, regions, reports, reshape,
+                                 service, tags, views)
 from clicktier.operators.keys import hot_range_admission
-from clicktier.plans import ingest, recovery, tiering
+from clicktier.plans import ingest, rebuild, recovery, tiering
 from clicktier.plans.warehouse import Warehouse
 from clicktier.schemas import HOT_COLUMNS, PROFILE_COLUMNS
 from clicktier.session import work_area
@@ -210,6 +211,13 @@ def repair_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("profiles")
 
 
+def rebuild_warehouse(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2024, 3, 22)) -> DataFrame:
+    """Rebuild events, profiles and tags from the log archive alone; returns what each visitor has in the new warehouse."""
+    t = _tables(spark, data_dir)
+    wh = rebuild.rebuild_warehouse(spark, work_area(spark, "rebuild"), t.log_lines(), t.ip_ranges(), VIEW_BOUNDARY, run_date)
+    return rebuild.visitor_places(wh, run_date)
+
+
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the warehouse tables and views; returns their columns."""
     return _warehouse(spark, data_dir, "warehouse").describe()
@@ -407,6 +415,16 @@ def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.endpoint_health(_tables(spark, data_dir).log_lines())
 
 
+def request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest sixty seconds of each address, to find robots."""
+    return audience.request_bursts(_tables(spark, data_dir).log_lines())
+
+
+def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that several user accounts share, so that their profile describes a crowd."""
+    return audience.shared_addresses(_tables(spark, data_dir).log_lines())
+
+
 # ---- reports over the event view ---------------------------------------------
 
 def daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,6 +452,16 @@ def content_next_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_steps.content_next_steps(_view(spark, data_dir))
 
 
+def content_recommendations(spark: SparkSession, data_dir: str, until: dt.date = MOVE_TO) -> DataFrame:
+    """For each visitor, ten unopened items they most likely open next."""
+    return recommendations.content_recommendations(_view(spark, data_dir, end=until), until)
+
+
+def monthly_visitor_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many visitors are new, stayed, came back or were lost."""
+    return audience.monthly_visitor_flow(_view(spark, data_dir))
+
+
 def monthly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct visitors per month."""
     return reports.monthly_event_counts(_view(spark, data_dir))

@@ -674,3 +674,57 @@ SELECT received_day, p[1] AS method, string_split(p[2], '?')[1] AS path, count(*
        count(*) FILTER (status::INT BETWEEN 500 AND 599) AS server_errors, quantile_disc(seconds, 0.95) AS p95_seconds
 FROM good GROUP BY ALL
 """
+
+VISITOR_FLOW_SQL = _with(EVENT_VIEW_CTE, """
+stays AS (SELECT DISTINCT ip, date_trunc('month', time)::DATE AS m FROM event_view),
+firsts AS (SELECT ip, min(m) AS first_month FROM stays GROUP BY ip),
+steps AS (
+  SELECT s.m AS month_start, CASE WHEN s.m = first_month THEN 'new' WHEN p.ip IS NOT NULL THEN 'retained' ELSE 'returned' END AS step
+  FROM stays s JOIN firsts USING (ip) LEFT JOIN stays p ON p.ip = s.ip AND p.m = s.m - INTERVAL 1 MONTH
+  UNION ALL
+  SELECT (s.m + INTERVAL 1 MONTH)::DATE, 'lost' FROM stays s
+  WHERE NOT EXISTS (SELECT 1 FROM stays n WHERE n.ip = s.ip AND n.m = s.m + INTERVAL 1 MONTH)),
+months AS (SELECT unnest(generate_series(min(m)::TIMESTAMP, max(m)::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month_start FROM stays)""") + """
+SELECT month_start, count(*) FILTER (step <> 'lost') AS active, count(*) FILTER (step = 'new') AS new_visitors,
+       count(*) FILTER (step = 'retained') AS retained, count(*) FILTER (step = 'returned') AS returned,
+       count(*) FILTER (step = 'lost') AS lost
+FROM months LEFT JOIN steps USING (month_start) GROUP BY month_start
+"""
+
+REQUEST_BURSTS_SQL = _with(VALID_EVENTS_CTE, r"""
+timed AS (
+  SELECT DISTINCT seq, ip,
+    CASE WHEN regexp_matches(time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') THEN TRY_CAST(time AS TIMESTAMP)
+         WHEN regexp_matches(time, '^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$')
+           THEN try_strptime(substr(time, 1, 20), '%d/%b/%Y:%H:%M:%S') END AS clock
+  FROM extracted),
+seconds AS (SELECT ip, clock, count(*) AS n FROM timed WHERE clock IS NOT NULL GROUP BY ip, clock),
+spans AS (
+  SELECT ip, clock, sum(n) OVER (PARTITION BY ip ORDER BY clock RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECONDS FOLLOWING) AS lines
+  FROM seconds)""") + """
+SELECT ip, lines::BIGINT AS peak_lines, clock AS peak_start FROM spans
+QUALIFY row_number() OVER (PARTITION BY ip ORDER BY lines DESC, clock) = 1
+"""
+
+SHARED_ADDRESSES_SQL = """
+WITH parameters AS (
+  SELECT DISTINCT seq, string_split(value, ' ')[1] AS ip,
+         [p FOR p IN string_split(string_split(value, ' ')[13], '&') IF starts_with(p, 'uid=')][1] AS named
+  FROM log_lines WHERE value IS NOT NULL),
+counts AS (SELECT ip, named, count(*) AS n FROM parameters WHERE regexp_full_match(named, 'uid=[0-9]+') GROUP BY ip, named)
+SELECT ip, count(*) AS accounts, sum(n)::BIGINT AS lines, max(n) AS main_account_lines FROM counts GROUP BY ip HAVING count(*) >= 2
+"""
+
+REBUILD_WAREHOUSE_SQL = _with(VALID_EVENTS_CTE, """
+visitors AS (
+  SELECT ip, CAST(min(time) AS DATE) AS register_day,
+         count(*) FILTER (time >= TIMESTAMP '2024-02-01' AND time < TIMESTAMP '2024-04-01') AS hot_events,
+         count(*) FILTER (time < TIMESTAMP '2024-02-01') AS cold_events,
+         count(*) FILTER (time >= TIMESTAMP '2024-04-01') AS waiting_events,
+         count(*) FILTER (cms_type = 'video' AND time >= TIMESTAMP '2024-01-01' AND time < TIMESTAMP '2024-03-22') AS videos
+  FROM first_events GROUP BY ip),
+addresses AS (SELECT ip FROM visitors)""", REGION_CTE) + """
+SELECT ip, city, register_day, hot_events, cold_events, waiting_events, videos >= 100 AS frequent_video,
+       register_day BETWEEN DATE '2024-03-15' AND DATE '2024-03-21' AS new_visitor
+FROM visitors JOIN located USING (ip)
+"""

@@ -36,6 +36,7 @@ TABLE_DDL = {
 }
 VIEWS = ("event_view", "event_external_view")
 STORED_EVENT_COLUMNS = EVENT_COLUMNS + PARTITION_COLUMNS
+UNFINISHED, FINISHED = "unfinished", "finished"
 
 
 @contextlib.contextmanager
@@ -91,13 +92,20 @@ class Warehouse:
     # ---- life cycle -----------------------------------------------------
     @classmethod
     def create(cls, spark: SparkSession, root: str, boundary: dt.date | str,
-               database: str | None = None, drop: bool = False) -> "Warehouse":
+               database: str | None = None, drop: bool = False, to_fill: bool = False) -> "Warehouse":
         """Create (or keep) the five tables and two views and store the boundary month.
 
         Existing tables keep their rows unless ``drop`` is set, in which case every
-        table is emptied through a static overwrite.
+        table is emptied through a static overwrite. With ``to_fill`` the folder must
+        not hold a warehouse yet, and it counts as unfinished until ``finish``.
         """
         wh = cls(spark, root, database or f"wh_{uuid.uuid4().hex[:10]}")
+        if to_fill:
+            if wh._stored_value("filling") or wh._stored_value("boundary"):
+                raise ValueError(f"{root} already holds a warehouse; choose a new folder")
+            wh._store_value("filling", UNFINISHED)
+        else:
+            wh._refuse_unfinished()
         wh._register()
         if drop:
             for name in TABLE_DDL:
@@ -114,6 +122,7 @@ class Warehouse:
     def open(cls, spark: SparkSession, root: str, database: str) -> "Warehouse":
         """Register an existing warehouse folder in this session's catalog."""
         wh = cls(spark, root, database)
+        wh._refuse_unfinished()
         wh._register()
         for name, (_, parts) in TABLE_DDL.items():
             if parts:
@@ -126,6 +135,14 @@ class Warehouse:
         wh.define_views()
         return wh
 
+    def finish(self) -> None:
+        """Declare a warehouse that was created to be filled complete."""
+        self._store_value("filling", FINISHED)
+
+    def _refuse_unfinished(self) -> None:
+        if self._stored_value("filling") == UNFINISHED:
+            raise RuntimeError(f"{self.root} holds an unfinished warehouse; fill a new folder instead")
+
     def _register(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
         for name, (columns, parts) in TABLE_DDL.items():

@@ -69,6 +69,10 @@ CASES = [
     (jobs.content_next_steps, sql.NEXT_STEPS_SQL),
     (jobs.uploader_lateness, sql.UPLOADER_LATENESS_SQL),
     (jobs.endpoint_health, sql.ENDPOINT_HEALTH_SQL),
+    (jobs.monthly_visitor_flow, sql.VISITOR_FLOW_SQL),
+    (jobs.request_bursts, sql.REQUEST_BURSTS_SQL),
+    (jobs.shared_addresses, sql.SHARED_ADDRESSES_SQL),
+    (jobs.rebuild_warehouse, sql.REBUILD_WAREHOUSE_SQL),
     (stream_jobs.stream_log_records, sql.LOG_RECORDS_SQL),
     (stream_jobs.stream_ingest, sql.STREAM_INGEST_SQL),
     (stream_jobs.stream_first_seen, sql.FIRST_SEEN_SQL),
