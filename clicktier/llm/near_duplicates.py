@@ -30,6 +30,8 @@ ROUNDS = 2
 PIECE_DOCS = 1024
 # Shingles in one piece when texts are compared, and what a document counts besides its own.
 PIECE, EACH = 1 << 16, 256
+# Bytes of text signed at once; sorting their shingles takes some twenty times as much memory.
+SIGNED_BYTES = 1 << 20
 # One bit per id hash, in rows of the size that Spark's bitmap functions build.
 FILTER_BITS, PART_BITS = 1 << 26, 1 << 15
 
@@ -53,7 +55,8 @@ def signed(docs: DataFrame) -> DataFrame:
                                            pa.array(keys[used].view(np.int64)))
         return [counts.astype(np.int64), *set_keys(hashes, counts), [c.tobytes() for c in codes], buckets]
 
-    return score_rows(docs, [ROW, "doc_id"], "n_shingles long, set_a long, set_b long, registers binary, buckets array<bigint>", run)
+    return score_rows(docs, [ROW, "doc_id"], "n_shingles long, set_a long, set_b long, registers binary, buckets array<bigint>", run,
+                      limit=SIGNED_BYTES)
 
 
 def candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:

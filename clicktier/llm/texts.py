@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,15 +33,14 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES,
                 text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of Arrow batches whose texts hold about ``limit`` bytes, or one longer text."""
     for batch in batches:
-        texts = [t or b"" for t in batch.column(text).cast(pa.binary()).to_pylist()]
-        first = held = 0
-        for i, value in enumerate(texts):
-            if held and held + len(value) > limit:
-                yield batch.slice(first, i - first), texts[first:i]
-                first, held = i, 0
-            held += len(value) + 1
-        if texts:
-            yield batch.slice(first), texts[first:]
+        column, first = batch.column(text).cast(pa.binary()), 0
+        ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+        while first < len(ends):
+            held = ends[first - 1] if first else 0
+            stop = max(first + 1, int(np.searchsorted(ends, held + limit, "right")))
+            # Only this block's texts are copied out of the batch.
+            yield batch.slice(first, stop - first), [t or b"" for t in column.slice(first, stop - first).to_pylist()]
+            first = stop
 
 
 @lru_cache(maxsize=4)
