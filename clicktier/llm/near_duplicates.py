@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clicktier.llm.components import connected_components
 from clicktier.llm.signatures import REGISTERS, band_keys, estimate, registers, set_keys, shingles
 from clicktier.llm.texts import score_rows, text_blocks
+from clicktier.plans.warehouse import session_conf
 from clicktier.session import work_area
 
 MIN_PERCENT = 85
@@ -32,6 +33,8 @@ PIECE_DOCS = 1024
 PIECE, EACH = 1 << 16, 256
 # Bytes of text signed at once; sorting their shingles takes some twenty times as much memory.
 SIGNED_BYTES = 1 << 20
+# Rows, or pairs with both texts, that an executor and its Python worker each hold at once.
+BATCH_ROWS = 1024
 # One bit per id hash, in rows of the size that Spark's bitmap functions build.
 FILTER_BITS, PART_BITS = 1 << 26, 1 << 15
 
@@ -270,10 +273,13 @@ def linked_groups(classes: DataFrame, texts: DataFrame, percent: int) -> DataFra
 
 
 def row_groups(docs: DataFrame, percent: int) -> DataFrame:
-    """Shingles in its set, group id and whether it is kept, for every row of ``numbered`` documents.
+    """Shingles in its set, group id and whether it is kept, for every row of ``numbered`` documents."""
+    with session_conf(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):
+        return grouped_rows(docs, percent)
 
-    Rows are compared by their numbers, which stand in for ids until groups are named.
-    """
+
+def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
+    """``row_groups``, comparing rows by their numbers, which stand in for ids until groups are named."""
     spark, path = docs.sparkSession, work_area(docs.sparkSession, "near-duplicates")
     docs = docs.select(ROW, F.col("document.doc_id").cast("long").alias("doc_id"), F.col("document.text").alias("text"))
     signed(docs).write.mode("overwrite").parquet(f"{path}/signed")
