@@ -9,7 +9,7 @@ time, ``refused_range``. Re-delivered copies of a record count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktier.config import DEFAULT_RULES, SiteRules, TierWindow
@@ -33,9 +33,8 @@ def ingest_diagnostics(lines: DataFrame, window: TierWindow | None,
     return diagnostics_of(checked_lines(lines, rules), window, rules)
 
 
-def diagnostics_of(checked: DataFrame, window: TierWindow | None,
-                   rules: SiteRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``ingest_diagnostics`` from already checked records (see ``checked_lines``), with the columns to ``keep``."""
+def _entries(window: TierWindow | None, rules: SiteRules) -> Column:
+    """What there is to report of a checked record."""
     valid = F.col("reason").isNull()
     two_parts = F.col("path_parts") >= 2
     candidates = [
@@ -46,8 +45,18 @@ def diagnostics_of(checked: DataFrame, window: TierWindow | None,
     ]
     if window is not None:
         candidates.append(_entry(REFUSED, True, valid & ~in_window(window)))
-    entries = F.array_compact(F.array(*candidates))
-    return (checked.select("seq", "value", *keep, F.explode(entries).alias("e"))
+    return F.array_compact(F.array(*candidates))
+
+
+def reported_text(checked: DataFrame, window: TierWindow | None, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Checked records with the text of those alone that ``diagnostics_of`` reports, so that less is held."""
+    return checked.withColumn("value", F.when(F.size(_entries(window, rules)) > 0, F.col("value")))
+
+
+def diagnostics_of(checked: DataFrame, window: TierWindow | None,
+                   rules: SiteRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``ingest_diagnostics`` from already checked records (see ``checked_lines``), with the columns to ``keep``."""
+    return (checked.select("seq", "value", *keep, F.explode(_entries(window, rules)).alias("e"))
             .select("seq", "value", F.col("e.reason").alias("reason"), F.col("e.dropped").alias("dropped"), *keep)
             .distinct())
 

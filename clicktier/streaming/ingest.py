@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktier.config import DEFAULT_RULES, SiteRules
-from clicktier.operators.diagnostics import diagnostics_of
+from clicktier.config import DEFAULT_RULES, SiteRules, TierWindow
+from clicktier.operators.diagnostics import diagnostics_of, reported_text
 from clicktier.operators.keys import first_by_seq
 from clicktier.operators.parse import checked_lines, valid_of
 from clicktier.plans.ingest import first_seen_days, insert_events_if_absent, insert_profiles_if_absent
@@ -36,12 +36,14 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is parsed once; the checked records feed profiles, events and diagnostics.
-        checked = checked_lines(batch, self.rules).persist()
+        # Only diagnostics need a line's text, so the others' is not held.
+        window = self.wh.hot_window()
+        checked = reported_text(checked_lines(batch, self.rules), window, self.rules).persist()
         try:
             valid = valid_of(checked)
             self.write_profiles(valid)
             self.write_events(valid)
-            self.write_diagnostics(checked, batch_id)
+            self.write_diagnostics(checked, window, batch_id)
         finally:
             checked.unpersist()
 
@@ -51,8 +53,8 @@ class IngestBatch:
     def write_events(self, valid: DataFrame) -> None:
         insert_events_if_absent(self.wh, first_by_seq(valid, ["ip", "time"]), keep=False)
 
-    def write_diagnostics(self, checked: DataFrame, batch_id: int) -> None:
-        (diagnostics_of(checked, self.wh.hot_window(), self.rules)
+    def write_diagnostics(self, checked: DataFrame, window: TierWindow, batch_id: int) -> None:
+        (diagnostics_of(checked, window, self.rules)
          .write.mode("overwrite").parquet(f"{self.diagnostics_path}/batch_id={batch_id}"))
 
 

@@ -3,7 +3,8 @@
 import datetime as dt
 
 from clicktier.operators import parse
-from clicktier.operators.diagnostics import ingest_diagnostics
+from clicktier.operators.diagnostics import diagnostics_of, ingest_diagnostics, reported_text
+from clicktier.operators.parse import checked_lines
 from clicktier.config import TierWindow
 from clicktier.schemas import LOG_LINE
 
@@ -120,3 +121,18 @@ def test_refused_and_warned_records(spark):
     got = {(r.seq, r.reason, r.dropped) for r in ingest_diagnostics(df, TierWindow(dt.date(2024, 2, 1))).collect()}
     assert got == {(0, "refused_range", True), (2, "refused_range", True), (3, "short_path", False),
                    (4, "unknown_type", False), (4, "bad_id", False)}
+
+
+def test_only_reported_records_keep_their_text(spark):
+    lines = lines_df(spark, [
+        line("203.0.113.1", "http://www.example.com/video/7"),
+        line("203.0.113.2", "http://www.example.com/video"),
+        line("203.0.113.3", "http://www.example.com/video/7", clock="[2023-03-05 08:15:00]"),
+        "too short", None])
+    window = TierWindow(dt.date(2024, 2, 1), 2)
+    held = reported_text(checked_lines(lines), window)
+    texts = {r.seq: r.value for r in lines.collect()}
+    got = {r.seq: r.value for r in held.collect()}
+    first = min(texts)
+    assert got == texts | {first: None}
+    assert sorted(map(str, diagnostics_of(held, window).collect())) == sorted(map(str, ingest_diagnostics(lines, window).collect()))
